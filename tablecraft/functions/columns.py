@@ -31,7 +31,7 @@ def whole_number_text(c: Column | str, to: str = "int") -> Column:
 def strict_date_text(c: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     """A yyyy-MM-dd date, null for any other text (no lenient cast rules)."""
     t = F.trim(col_of(c))
-    return F.when(t.rlike(STRICT_DATE_PATTERN), F.try_to_date(t, F.lit(pattern)))
+    return F.when(t.rlike(STRICT_DATE_PATTERN), F.try_to_date(t, pattern))
 
 
 def integer_text_is_even(c: Column | str) -> Column:

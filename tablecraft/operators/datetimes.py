@@ -13,7 +13,7 @@ DEFAULT_ZONES = ("UTC", "America/New_York", "Europe/London", "Asia/Kolkata", "Au
 def epoch_millis_ntz(ts: Column | str) -> Column:
     """Milliseconds since 1970-01-01 of a wall-clock UTC time, independent of session zone."""
     c = F.col(ts) if isinstance(ts, str) else ts
-    return F.timestampdiff("MILLISECOND", F.expr(EPOCH_NTZ), c.cast("timestamp_ntz"))
+    return F.timestamp_diff("MILLISECOND", F.expr(EPOCH_NTZ), c.cast("timestamp_ntz"))
 
 
 def ntz_from_epoch_millis(ms: Column | str) -> Column:
