@@ -44,11 +44,8 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def scratch_dir(spark: SparkSession, label: str) -> str:
-    """A new, unique folder below the shared checkpoint folder for one run."""
-    path = f"{checkpoint_dir(spark)}/tablecraft-{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A new, unique path below the shared checkpoint folder for one run (not created)."""
+    return f"{checkpoint_dir(spark)}/tablecraft-{label}-{uuid.uuid4().hex[:12]}"
 
 
 def local_path(path: str) -> str:
