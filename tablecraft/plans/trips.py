@@ -85,7 +85,7 @@ def enrich_trips(spark: SparkSession, base: str) -> DataFrame:
     from tablecraft.sinks.tables import save_managed_table
 
     enriched = _enriched(spark, base)
-    table = save_managed_table(enriched, "enriched_trips", location=scratch_dir(spark, "enriched-trips"))
+    table = save_managed_table(enriched, "enriched_trips")
     summary = stats.describe_columns(table).collect()
     log.info("enriched trips summary: %s", [r.asDict() for r in summary])
     return table
