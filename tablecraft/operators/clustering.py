@@ -93,9 +93,19 @@ def _number_leaves(root) -> None:
 def bisecting_kmeans(
     points: DataFrame, k: int = 4, seed: int = 1, columns=Z_COLUMNS, max_iter: int = 20
 ) -> BisectingFit:
+    """Divisive k-means with k clusters at most; see ``bisecting_kmeans_path``."""
+    return bisecting_kmeans_path(points, k, seed, columns, max_iter)[-1]
+
+
+def bisecting_kmeans_path(
+    points: DataFrame, k: int = 4, seed: int = 1, columns=Z_COLUMNS, max_iter: int = 20
+) -> list[BisectingFit]:
     """Divisive k-means: repeatedly split the leaf with the largest squared error in two.
 
-    Each split runs 2-means on that leaf's points from a seeded start; every
+    Returns one fit per tree size reached (2, 3, ... up to k leaves; a single
+    leaf if nothing splits): the hierarchy is nested, so the fit for k' < k is
+    the prefix of the same seeded run. Each split runs 2-means on that leaf's
+    points from a seeded start; every
     iteration is one distributed aggregate returning two rows. Points are
     assigned by descending the split tree with literal expressions, so no
     assignment is materialized between rounds. Leaves that cannot be split
@@ -104,8 +114,11 @@ def bisecting_kmeans(
     """
     import random
 
+    import copy
+
     cols = list(columns)
     rng = random.Random(seed)
+    snapshots = []
     data = points.select("customer_id", *cols).cache()
     try:
         first = data.agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols]).first()
@@ -169,15 +182,21 @@ def bisecting_kmeans(
                 {"centre": a, "children": None, "leaf": -1, "splittable": True},
                 {"centre": b, "children": None, "leaf": -1, "splittable": True},
             )
-        final = leaf_stats(root)
-        cost = float(sum(sse for _, _, sse in final))
-        leaves = _leaves(root)
-        log.info("divisive k-means k=%d seed=%d: %d clusters, training cost %.6f", k, seed, len(leaves), cost)
-        labelled = points.withColumn("cluster", _leaf_expr(root, cols).cast("int"))
-        return BisectingFit(
-            labelled.select("customer_id", "cluster"), cost, len(leaves), labelled,
-            [leaf["centre"] for leaf in leaves],
-        )
+            snapshots.append(copy.deepcopy(root))
+        if not snapshots or _leaves(snapshots[-1]) != _leaves(root):
+            snapshots.append(copy.deepcopy(root))
+        fits = []
+        for tree in snapshots:
+            final = leaf_stats(tree)
+            cost = float(sum(sse for _, _, sse in final))
+            leaves = _leaves(tree)
+            log.info("divisive k-means seed=%d: %d clusters, training cost %.6f", seed, len(leaves), cost)
+            labelled = points.withColumn("cluster", _leaf_expr(tree, cols).cast("int"))
+            fits.append(BisectingFit(
+                labelled.select("customer_id", "cluster"), cost, len(leaves), labelled,
+                [leaf["centre"] for leaf in leaves],
+            ))
+        return fits
     finally:
         data.unpersist()
 
@@ -197,21 +216,31 @@ def silhouette(points: DataFrame, label_col: str, columns=Z_COLUMNS) -> float:
 
 def choose_cluster_count(points: DataFrame, k_min: int = 3, k_max: int = 4, runs: int = 3) -> DataFrame:
     """Mean silhouette over seeds 1..runs for each k; best marks the highest (ties to smaller k)."""
+    return choose_and_fit(points, k_min, k_max, runs)[0]
+
+
+def choose_and_fit(
+    points: DataFrame, k_min: int = 3, k_max: int = 4, runs: int = 3
+) -> tuple[DataFrame, dict[tuple[int, int], BisectingFit]]:
+    """Score every k in [k_min, k_max] over seeds 1..runs; also return the fits by (k, seed).
+
+    One divisive run per seed up to k_max yields the fits for all smaller k,
+    since the split hierarchy is nested.
+    """
     spark = points.sparkSession
-    cached = points.cache()
-    try:
-        rows = []
-        for k in range(k_min, k_max + 1):
-            scores = []
-            for seed in range(1, runs + 1):
-                fit = bisecting_kmeans(cached, k, seed)
-                scores.append(silhouette(fit.labelled, "cluster"))
-            rows.append((k, sum(scores) / len(scores)))
-    finally:
-        cached.unpersist()
+    scores: dict[int, list[float]] = {k: [] for k in range(k_min, k_max + 1)}
+    fits: dict[tuple[int, int], BisectingFit] = {}
+    for seed in range(1, runs + 1):
+        path = bisecting_kmeans_path(points, k_max, seed)
+        by_size = {f.clusters: f for f in path}
+        for k in scores:
+            fit = by_size.get(k) or max((f for f in path if f.clusters <= k), key=lambda f: f.clusters)
+            fits[(k, seed)] = fit
+            scores[k].append(silhouette(fit.labelled, "cluster"))
+    rows = [(k, sum(v) / len(v)) for k, v in scores.items()]
     best_k = max(rows, key=lambda r: (r[1], -r[0]))[0]
     data = [(k, s, k == best_k) for k, s in rows]
-    return spark.createDataFrame(data, "k int, mean_silhouette double, best boolean")
+    return spark.createDataFrame(data, "k int, mean_silhouette double, best boolean"), fits
 
 
 def cluster_profile(assigned: DataFrame, group_col: str) -> DataFrame:

@@ -58,9 +58,9 @@ def rfm_statistical_segmentation(spark: SparkSession, base: str) -> DataFrame:
     """Whole job: features, scaling, k chosen by silhouette, divisive k-means, profile."""
     feats = _features(spark, base).cache()
     points = clustering.standardize_features(feats).cache()
-    choice = clustering.choose_cluster_count(points, 3, 4, 3)
+    choice, fits = clustering.choose_and_fit(points, 3, 4, 3)
     k = choice.where(F.col("best")).first()["k"]
-    fit = clustering.bisecting_kmeans(points, k=k, seed=1)
+    fit = fits[(k, 1)]
     log.info("statistical segmentation: k=%d, training cost %s", k, fit.training_cost)
     joined = fit.assignments.join(feats, "customer_id")
     return joined.groupBy("cluster").agg(

@@ -84,8 +84,12 @@ def enrich_trips(spark: SparkSession, base: str) -> DataFrame:
     """Whole job: enrich, save as a managed table, log per-column summary statistics."""
     from tablecraft.sinks.tables import save_managed_table
 
+    import uuid
+
     enriched = _enriched(spark, base)
-    table = save_managed_table(enriched, "enriched_trips")
+    # A fresh name per run: the catalogue may not know a table whose folder a
+    # previous session left in the warehouse.
+    table = save_managed_table(enriched, f"enriched_trips_{uuid.uuid4().hex[:8]}")
     summary = stats.describe_columns(table).collect()
     log.info("enriched trips summary: %s", [r.asDict() for r in summary])
     return table
