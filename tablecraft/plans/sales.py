@@ -222,7 +222,6 @@ def skew_join_adaptive(spark: SparkSession, base: str) -> DataFrame:
         skewed_partition_threshold="64KB",
         skewed_partition_factor=2.0,
         advisory_partition_size="64KB",
-        shuffle_partitions=64,
     )
     return out
 
