@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -63,12 +64,15 @@ def fit_quality(sample: DataFrame, dictionary_bytes: int = 32_768, text_chars: i
 
     Every other text builds the dictionary of its class, the rest calibrate. Training reads at
     most ``text_chars`` of a text; scoring always reads all of it. With too few texts of a class
-    for a dictionary, its raw text serves as one.
+    for a dictionary, its raw text serves as one. Lines that several texts share, such as notices
+    and copied passages, tell nothing of quality and stay out of the dictionaries.
     """
     rows = sample.select(F.substring("text", 1, text_chars).alias("text"), "label").distinct().orderBy(F.xxhash64("text"), "label").collect()
+    spread = Counter(line for r in rows for line in set(r["text"].split("\n")))
     raw = []
     for label in (0, 1):
-        frames = [f for r in rows[::2] if r["label"] == label for f in _frames(r["text"]) if len(f) > 8]
+        own = ["\n".join(x for x in r["text"].split("\n") if spread[x] == 1) for r in rows[::2] if r["label"] == label]
+        frames = [f for text in own for f in _frames(text) if len(f) > 8]
         try:
             raw.append(zstandard.train_dictionary(dictionary_bytes, frames).as_bytes())
         except zstandard.ZstdError:
