@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import re
+from functools import lru_cache
 
 import numpy as np
 from pyspark import TaskContext
@@ -10,11 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tablecraft.llm.batches import WordCache, derive
+from tablecraft.llm.batches import derive
 from tablecraft.session import read_table
 
+#: Words that an encoder remembers before it starts afresh; bounds its memory.
+CACHE_ENTRIES = 1_000_000
+
 #: Closes every document.
-END = np.zeros(1, "<u4")
+END = bytes(4)
 
 
 class OpenBins:
@@ -56,19 +61,57 @@ class OpenBins:
         return number, self.capacity - free
 
 
-def token_encoder(tokenizer_file: str):
-    """A function from a text to its token ids and the end id 0, as little-endian unsigned 32-bit integers.
+#: A full stop or comma that ends a word; nothing but spaces follow it, so it is encoded on its own.
+STOP = re.compile(r"(?<=[^\W_])[.,](?= |$)")
 
-    The vocabulary must treat white space as a mere separator, as its file states; then every
-    word between spaces is encoded once and remembered. A null text has the end id only.
-    """
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-    known = WordCache(lambda word: np.array(tokenizer.encode(word, add_special_tokens=False).ids, "<u4"))
 
-    def encode(text: str | None) -> np.ndarray:
-        return np.concatenate([*map(known.__getitem__, (text or "").replace("\n", " ").split(" ")), END])
+class TokenEncoder:
+    """Token ids of many texts, each followed by the end id 0, as little-endian unsigned 32-bit integers.
+
+    For vocabularies that lower-case, split words from punctuation, treat white space as a mere
+    separator and mark the end of a word: every word is encoded once and remembered. New words of
+    letters are encoded together, their ids told apart by the marks. A null text has the end id only.
+    """
 
-    return encode
+    def __init__(self, tokenizer_file: str):
+        self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.known: dict[str, bytes] = {}
+
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+
+    def _learn(self, words: set[str]) -> None:
+        letters = [w for w in words if w.isalpha()]
+        for i in range(0, len(letters), 1000):
+            part = letters[i : i + 1000]
+            ids = self._ids(" ".join(part))
+            stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
+            if len(stops) == len(part):
+                raw = ids.tobytes()
+                self.known.update(zip(part, map(raw.__getitem__, map(slice, [0, *stops], stops))))
+        self.known.update((w, self._ids(w).tobytes()) for w in words - self.known.keys())
+
+    def _words(self, text: str | None) -> list[str]:
+        text = (text or "").replace("\n", " ")
+        if "\u03a3" not in text:  # a capital sigma has two small forms, so its texts are left to the tokenizer
+            text = text.lower()
+        return STOP.sub(r" \g<0>", text).split(" ")
+
+    def __call__(self, texts: list[str | None]) -> list[bytes]:
+        split = [self._words(t) for t in texts]
+        if len(self.known) > CACHE_ENTRIES:
+            self.known.clear()
+        self._learn(set().union(*split) - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, words)) + END for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_file: str) -> TokenEncoder:
+    """One for all tasks of a Python worker, so that they share what it knows."""
+    return TokenEncoder(tokenizer_file)
 
 
 def pack_sequences(docs: DataFrame, tokenizer_file: str, length: int = 2048, open_bins: int = 1024, keep: list[str] | None = None) -> DataFrame:
@@ -82,17 +125,18 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, length: int = 2048, ope
     """
 
     def make():
-        encode, bins = token_encoder(tokenizer_file), OpenBins(length, open_bins)
-        first = TaskContext.get().partitionId() << 32
+        encode, bins = _encoder(tokenizer_file), OpenBins(length, open_bins)
+        first, size = TaskContext.get().partitionId() << 32, 4 * length
 
         def work(texts):
-            encoded = map(encode, texts)
-            pieces = [[{"piece": i // length, "start": i, "tokens": ids[i : i + length].tobytes()} for i in range(0, len(ids), length)] for ids in encoded]
+            pieces = []
             # as many documents at a time as bins may be open: more long pieces would close bins early
-            for i in range(0, len(pieces), open_bins):
-                for piece in sorted((p for doc in pieces[i : i + open_bins] for p in doc), key=lambda p: -len(p["tokens"])):
+            for i in range(0, len(texts), open_bins):
+                new = [[{"piece": at // size, "start": at // 4, "tokens": ids[at : at + size]} for at in range(0, len(ids), size)] for ids in encode(texts[i : i + open_bins])]
+                for piece in sorted((p for doc in new for p in doc), key=lambda p: -len(p["tokens"])):
                     number, piece["offset"] = bins.place(len(piece["tokens"]) // 4)
                     piece["sequence_id"] = first + number
+                pieces += new
             return (pieces,)
 
         return work
