@@ -77,16 +77,20 @@ def _sketches(size: int):
     return make
 
 
-def _table_keys(batches):
-    """(key, id) of a document in every table: all pairs of its collections."""
-    left, right = np.array(list(combinations(range(COLLECTIONS), 2))).T
-    table = _mix(np.arange(len(left), dtype=np.uint64) + np.uint64(1))
-    for batch in batches:
-        ids = batch.column(0).to_numpy(zero_copy_only=False)
-        hashes = batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, COLLECTIONS)
-        for i in range(0, len(ids), 4000):
-            keys = _mix(hashes[i : i + 4000, left] * _STEP + hashes[i : i + 4000, right] + table)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64).ravel()), pa.array(np.repeat(ids[i : i + 4000], len(left)))], names=["key", "id"])
+def _table_keys(tables: list[tuple[int, int]]):
+    """(key, id) of a document in each table, which is a pair of collections."""
+    left, right = np.array(tables).T
+    table = _mix((left * COLLECTIONS + right).astype(np.uint64) + np.uint64(1))
+
+    def keys_of(batches):
+        for batch in batches:
+            ids = batch.column(0).to_numpy(zero_copy_only=False)
+            hashes = batch.column(1).flatten().to_numpy(zero_copy_only=False).view(np.uint64).reshape(-1, COLLECTIONS)
+            for i in range(0, len(ids), 4000):
+                keys = _mix(hashes[i : i + 4000, left] * _STEP + hashes[i : i + 4000, right] + table)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64).ravel()), pa.array(np.repeat(ids[i : i + 4000], len(left)))], names=["key", "id"])
+
+    return keys_of
 
 
 def _bucket_links(batches):
@@ -126,6 +130,17 @@ def _bucket_links(batches):
         yield rows(ends, np.array([first[0], last[0]]))
 
 
+def _meetings(sets: DataFrame, tables: list[tuple[int, int]]) -> DataFrame:
+    """Links (a, b) that connect all ids of ``sets`` (id, hashes) with a key in common.
+
+    Rows are dealt by ranges of key and id, so that a key with many ids spreads over tasks.
+    """
+    keys = sets.select("id", "hashes").mapInArrow(_table_keys(tables), "key bigint, id bigint")
+    met = keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_bucket_links, "a bigint, b bigint, key bigint").checkpoint()
+    ends = met.where("b is null").select("key", "a")
+    return met.where("b is not null").select("a", "b").union(ends.join(ends.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b"))
+
+
 def exact_links(ids: np.ndarray, flat: np.ndarray, ends: np.ndarray, numerator: int, denominator: int) -> list[tuple[int, int]]:
     """A spanning forest of the graph that links sets whose similarity is at least ``numerator / denominator``.
 
@@ -202,11 +217,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sketches = derive(docs, ["text"], "n_shingles bigint, digest binary, hashes array<bigint>", _sketches(shingle_words), kept).checkpoint()
     sets = sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").cast("long").alias("id"), F.first("n_shingles").alias("n"), F.first("hashes").alias("hashes")).checkpoint()
 
-    keys = sets.select("id", "hashes").mapInArrow(_table_keys, "key bigint, id bigint")
-    met = keys.repartitionByRange("key", "id").sortWithinPartitions("key", "id").mapInArrow(_bucket_links, "a bigint, b bigint, key bigint").checkpoint()
-    ends = met.where("b is null").select("key", "a")
-    links = met.where("b is not null").select("a", "b").union(ends.join(ends.groupBy("key").agg(F.min("a").alias("b")), "key").select("a", "b"))
-    groups = connected_components(links)
+    # a few tables join most copies; the others then link whole groups instead of each copy again
+    tables = list(combinations(range(COLLECTIONS), 2))
+    few = tables[:: COLLECTIONS - 1]
+    joined = connected_components(_meetings(sets, few))
+    grouped = sets.join(joined, F.col("id") == F.col("node"), "left").select(F.coalesce("component", "id").alias("id"), "hashes")
+    more = _meetings(grouped, [t for t in tables if t not in few])
+    groups = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
 
     weighed = groups.join(sets.select(F.col("id").alias("node"), "n"), "node")
     blocks = weighed.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))
