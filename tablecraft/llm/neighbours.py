@@ -96,7 +96,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, how: Co
     size = rows.agg(F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda t, x: t + x * x))).alias("largest")).first()
     row_blocks, query_blocks = max(1, -(-size["n"] // block_rows)), max(1, -(-asked.count() // block_queries))
     block = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id(), F.lit(salt)), F.lit(n))
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1))).cast("long")
+    every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
     left = asked.select("vec_id", "vector", block(query_blocks, 1).alias("q"), every(row_blocks).alias("r"))
     right = rows.select("vec_id", "vector", every(query_blocks).alias("q"), block(row_blocks, 2).alias("r"))
     found = left.groupBy("q", "r").cogroup(right.groupBy("q", "r")).applyInArrow(_search(k, size["largest"] or 1.0, how), "query_id bigint, vec_id bigint, score double")
