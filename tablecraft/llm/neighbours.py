@@ -12,6 +12,10 @@ from pyspark.sql import functions as F
 from tablecraft.session import read_table
 
 
+#: Rows that are verified for each wanted neighbour at least, which small blocks need.
+VERIFIED_EACH = 60
+
+
 @dataclass(frozen=True)
 class Collisions:
     """Parameters of the search within a block of vectors.
@@ -21,11 +25,11 @@ class Collisions:
     the share ``verified`` of the block fell into ``threshold`` of all windows.
     """
 
-    projections: int = 64
-    width: float = 0.3
-    growth: float = 1.2
-    threshold: float = 0.65
-    verified: float = 0.4
+    projections: int = 32
+    width: float = 0.95
+    growth: float = 1.15
+    threshold: float = 0.6
+    verified: float = 0.5
 
 
 class SortedProjections:
@@ -39,22 +43,30 @@ class SortedProjections:
         self.axes = np.random.default_rng(seed).standard_normal((how.projections, vectors.shape[1] + 1))
         rest = np.sqrt(np.maximum(largest**2 - (vectors**2).sum(1), 0))
         values = (np.column_stack([vectors, rest]) @ self.axes.T).T / largest
-        self.order = values.argsort(axis=1).astype(np.int32)
-        self.values = np.take_along_axis(values, self.order, 1)
+        self.order = values.argsort(axis=1)
+        # one ascending array of all projections: each is moved past the one before it
+        self.moved = np.arange(how.projections) * 4 * np.abs(values).max(initial=1.0)
+        self.values = (np.take_along_axis(values, self.order, 1) + self.moved[:, None]).ravel()
+        self.order = self.order.ravel()
+        self.room = np.empty_like(self.order)
 
     def candidates(self, query: np.ndarray, least: int) -> np.ndarray:
         """Rows that collide with the query in enough windows, at least ``least`` of them if there are as many."""
         n = len(self.vectors)
         centre = self.axes[:, :-1] @ (query / np.linalg.norm(query))
+        first = np.arange(len(centre)) * n
         wanted = min(n, max(least, int(self.how.verified * n)))
-        need = int(np.ceil(self.how.threshold * len(self.axes)))
-        left = right = np.array([v.searchsorted(c) for v, c in zip(self.values, centre)])
+        need = int(np.ceil(self.how.threshold * len(centre)))
+        at = self.moved + np.clip(centre, -np.abs(self.moved[1] / 4), np.abs(self.moved[1] / 4))
+        left = right = self.values.searchsorted(at)
         counts, width = np.zeros(n, np.int64), self.how.width
         while True:
-            wider = np.array([v.searchsorted((c - width, c + width)) for v, c in zip(self.values, centre)])
-            new = [o[a:b] for o, a, b in zip(self.order, wider[:, 0], left)] + [o[a:b] for o, a, b in zip(self.order, right, wider[:, 1])]
-            counts += np.bincount(np.concatenate(new), minlength=n)
-            left, right = np.minimum(left, wider[:, 0]), np.maximum(right, wider[:, 1])
+            lower = np.maximum(self.values.searchsorted(at - width), first)
+            upper = np.minimum(self.values.searchsorted(at + width), first + n)
+            ends = np.stack([lower, left, right, upper], 1).tolist()
+            new = [self.order[i:j] for a, b, c, d in ends for i, j in ((a, b), (c, d))]
+            counts += np.bincount(np.concatenate(new, out=self.room[: sum(map(len, new))]), minlength=n)
+            left, right = lower, upper
             found = np.flatnonzero(counts >= need)
             if len(found) >= wanted:
                 return found
@@ -69,11 +81,11 @@ def _search(k: int, largest: float, how: Collisions):
         out: list[list] = [[], [], []]
         if queries.num_rows and rows.num_rows:
             vectors, ids = matrix(rows), rows.column("vec_id").to_numpy()
-            index = SortedProjections(vectors, largest, how)
+            index, room = SortedProjections(vectors, largest, how), np.empty_like(vectors)
             for query_id, query in zip(queries.column("vec_id").to_pylist(), matrix(queries)):
-                near = index.candidates(query, k + 1)
+                near = index.candidates(query, VERIFIED_EACH * k)
                 near = near[ids[near] != query_id]
-                scores = (vectors[near] * query).sum(1)
+                scores = np.take(vectors, near, 0, out=room[: len(near)], mode="clip") @ query
                 best = np.lexsort((ids[near], -scores))[:k]
                 for column, values in zip(out, ([query_id] * len(best), ids[near][best].tolist(), scores[best].tolist())):
                     column += values
