@@ -11,12 +11,22 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType, StructType
 
 #: Entries a per-task word cache holds before it starts afresh; bounds its memory.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 200_000
 
 #: ASCII letters and digits and every byte of a non-ASCII character stay, all else becomes a space.
 WORD_BYTES = bytes(b if 0x30 <= b <= 0x39 or 0x61 <= b <= 0x7A or b >= 0x80 else 0x20 for b in range(256))
 
 
+#: Rows that Python handles at a time, whatever the size of the Arrow batches; bounds its memory.
+ROWS = 1024
+
+
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield from (batch.slice(i, ROWS) for i in range(0, batch.num_rows, ROWS))
+    pa.default_memory_pool().release_unused()
+
+
 class WordCache(dict):
     """Memo of ``function(word)`` that starts afresh once it holds ``CACHE_ENTRIES`` words."""
 
@@ -37,7 +47,7 @@ def letter_words(text: str | None) -> list[bytes]:
 
 
 def derive(df: DataFrame, inputs: list[str], outputs: str, make: Callable, keep: list[str] | None = None) -> DataFrame:
-    """``df`` with the columns ``outputs`` (a DDL string) computed in Python, one Arrow batch at a time.
+    """``df`` with the columns ``outputs`` (a DDL string) computed in Python, ``ROWS`` rows at a time.
 
     ``make()`` runs once per task and returns a function from the lists of values of
     ``inputs`` to one sequence per output column. ``keep`` names the columns of ``df`` to
@@ -52,7 +62,7 @@ def derive(df: DataFrame, inputs: list[str], outputs: str, make: Callable, keep:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, types = make(), [to_arrow_type(f.dataType) for f in new.fields]
-        for batch in batches:
+        for batch in _parts(batches):
             made = work(*[batch.column(i).to_pylist() for i in at])
             arrays = [*batch.columns[: len(kept)], *[pa.array(x, t) for x, t in zip(made, types)]]
             yield pa.RecordBatch.from_arrays(arrays, names=schema.names)
@@ -66,7 +76,7 @@ def expand(df: DataFrame, inputs: list[str], outputs: str, make: Callable) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         work, types = make(), [to_arrow_type(f.dataType) for f in new.fields]
-        for batch in batches:
+        for batch in _parts(batches):
             made = work(*[batch.column(i).to_pylist() for i in range(len(inputs))])
             yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(made, types)], names=new.names)
 

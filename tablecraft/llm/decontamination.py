@@ -4,13 +4,14 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
+from itertools import repeat
 
 import numpy as np
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import WordCache, derive, expand, letter_words
+from tablecraft.llm.batches import derive, expand, letter_words
 from tablecraft.session import read_table
 
 #: Odd multiplier of the rolling window hash.
@@ -52,7 +53,6 @@ def _scanner(found: list[tuple[str, bytes, int]]):
     lengths = sorted({len(k) for k in items})
 
     def make():
-        number = WordCache(lambda w: vocabulary.get(w, 0))
         code = np.array([0, *[xxhash.xxh3_64_intdigest(w) for w in vocabulary]], np.uint64)
 
         def rolling(ids: np.ndarray, n: int) -> np.ndarray:
@@ -67,7 +67,7 @@ def _scanner(found: list[tuple[str, bytes, int]]):
             counts, spans, matched = [], [], []
             for text, old, names in zip(texts, before, known):
                 words = letter_words(text)
-                ids = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
+                ids = np.fromiter(map(vocabulary.get, words, repeat(0)), np.int64, len(words))
                 inside = np.concatenate([[0], np.cumsum(ids > 0)])
                 new, which = list(old or ()), set(names or ())
                 for n in lengths:

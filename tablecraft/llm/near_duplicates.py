@@ -10,7 +10,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.llm.batches import WordCache, derive
+from tablecraft.llm.batches import derive
 from tablecraft.llm.components import connected_components
 from tablecraft.session import checkpoint_dir, read_table
 
@@ -37,13 +37,12 @@ def shingler(size: int):
     Words are what stands between ASCII white space, with A-Z in lower case. A text of fewer words
     than ``size`` is one shingle; one without words, or null, has none.
     """
-    words = WordCache(xxhash.xxh3_64_intdigest)
 
     def shingles(text: str | None) -> np.ndarray:
         split = (text or "").encode().lower().split()
         if not split:
             return np.empty(0, np.uint64)
-        ids, n = np.fromiter(map(words.__getitem__, split), np.uint64, len(split)), min(size, len(split))
+        ids, n = np.fromiter(map(xxhash.xxh3_64_intdigest, split), np.uint64, len(split)), min(size, len(split))
         total = np.full(len(ids) - n + 1, n, np.uint64)
         for k in range(n):
             total = total * _STEP + ids[k : k + len(total)]

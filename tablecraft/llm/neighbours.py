@@ -21,7 +21,7 @@ class Collisions:
     """Parameters of the search within a block of vectors.
 
     ``projections`` single random projections are sorted. A query's window on each starts at
-    ``width`` on either side (in units of the largest norm) and widens by ``growth``, until at least
+    ``width`` on either side (in units of the largest length) and widens by ``growth``, until at least
     the share ``verified`` of the block fell into ``threshold`` of all windows.
     """
 
@@ -73,7 +73,7 @@ class SortedProjections:
             width *= self.how.growth
 
 
-def _search(k: int, largest: float, how: Collisions):
+def _search(k: int, how: Collisions):
     def matrix(table: pa.Table) -> np.ndarray:
         return table.column("vector").combine_chunks().flatten().to_numpy(zero_copy_only=False).reshape(table.num_rows, -1)
 
@@ -81,9 +81,12 @@ def _search(k: int, largest: float, how: Collisions):
         out: list[list] = [[], [], []]
         if queries.num_rows and rows.num_rows:
             vectors, ids = matrix(rows), rows.column("vec_id").to_numpy()
-            index, room = SortedProjections(vectors, largest, how), np.empty_like(vectors)
+            # vectors of unlike length hide each other's angles, so each range of lengths has its own index
+            norms = np.sqrt((vectors**2).sum(1))
+            ranges = np.array_split(norms.argsort(), min(12, 1 + int(np.log(norms.max() / norms.min()) / np.log(1.15))))
+            indexes, room = [(part, SortedProjections(vectors[part], norms[part].max(), how)) for part in ranges if len(part)], np.empty_like(vectors)
             for query_id, query in zip(queries.column("vec_id").to_pylist(), matrix(queries)):
-                near = index.candidates(query, VERIFIED_EACH * k)
+                near = np.concatenate([part[index.candidates(query, VERIFIED_EACH * k // len(indexes))] for part, index in indexes])
                 near = near[ids[near] != query_id]
                 scores = np.take(vectors, near, 0, out=room[: len(near)], mode="clip") @ query
                 best = np.lexsort((ids[near], -scores))[:k]
@@ -105,13 +108,13 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20, how: Co
     finite = "embedding is not null and forall(embedding, x -> x is not null and not isnan(x) and abs(x) < double('inf')) and exists(embedding, x -> x <> 0)"
     usable = lambda df: df.where("vec_id is not null").where(finite).select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("vector"))
     rows, asked = usable(vectors), usable(queries)
-    size = rows.agg(F.count("*").alias("n"), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda t, x: t + x * x))).alias("largest")).first()
-    row_blocks, query_blocks = max(1, -(-size["n"] // block_rows)), max(1, -(-asked.count() // block_queries))
+    row_blocks, query_blocks = max(1, -(-rows.count() // block_rows)), max(1, -(-asked.count() // block_queries))
     block = lambda n, salt: F.pmod(F.xxhash64("vec_id", F.monotonically_increasing_id(), F.lit(salt)), F.lit(n))
     every = lambda n: F.explode(F.sequence(F.lit(0).cast("long"), F.lit(n - 1).cast("long")))
-    left = asked.select("vec_id", "vector", block(query_blocks, 1).alias("q"), every(row_blocks).alias("r"))
-    right = rows.select("vec_id", "vector", every(query_blocks).alias("q"), block(row_blocks, 2).alias("r"))
-    found = left.groupBy("q", "r").cogroup(right.groupBy("q", "r")).applyInArrow(_search(k, size["largest"] or 1.0, how), "query_id bigint, vec_id bigint, score double")
+    # a row's own block is settled before the row is copied to the blocks of the other side
+    left = asked.withColumn("q", block(query_blocks, 1)).select("vec_id", "vector", "q", every(row_blocks).alias("r"))
+    right = rows.withColumn("r", block(row_blocks, 2)).select("vec_id", "vector", "r", every(query_blocks).alias("q"))
+    found = left.groupBy("q", "r").cogroup(right.groupBy("q", "r")).applyInArrow(_search(k, how), "query_id bigint, vec_id bigint, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -15,8 +15,8 @@ from tokenizers import Tokenizer
 from tablecraft.llm.batches import derive
 from tablecraft.session import read_table
 
-#: Words that an encoder remembers before it starts afresh; bounds its memory.
-CACHE_ENTRIES = 1_000_000
+#: Words that an encoder collects before it forgets those not used since it last did so; bounds its memory.
+CACHE_ENTRIES = 200_000
 
 #: Closes every document.
 END = bytes(4)
@@ -61,8 +61,8 @@ class OpenBins:
         return number, self.capacity - free
 
 
-#: A full stop or comma that ends a word; nothing but spaces follow it, so it is encoded on its own.
-STOP = re.compile(r"(?<=[^\W_])[.,](?= |$)")
+#: A full stop or comma after other punctuation, with which it forms one token or more.
+PUNCTUATION = re.compile(r"[\W_][.,] ")
 
 
 class TokenEncoder:
@@ -79,11 +79,15 @@ class TokenEncoder:
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}  # what was known when ``known`` last began afresh
 
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
 
     def _learn(self, words: set[str]) -> None:
+        again = words & self.before.keys()
+        self.known.update(zip(again, map(self.before.__getitem__, again)))
+        words -= again
         letters = [w for w in words if w.isalpha()]
         for i in range(0, len(letters), 1000):
             part = letters[i : i + 1000]
@@ -95,15 +99,17 @@ class TokenEncoder:
         self.known.update((w, self._ids(w).tobytes()) for w in words - self.known.keys())
 
     def _words(self, text: str | None) -> list[str]:
-        text = (text or "").replace("\n", " ")
+        text = (text or "").replace("\n", " ") + " "
         if "\u03a3" not in text:  # a capital sigma has two small forms, so its texts are left to the tokenizer
             text = text.lower()
-        return STOP.sub(r" \g<0>", text).split(" ")
+        if not PUNCTUATION.search(text):
+            text = text.replace(". ", " . ").replace(", ", " , ")
+        return text.split(" ")
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [self._words(t) for t in texts]
         if len(self.known) > CACHE_ENTRIES:
-            self.known.clear()
+            self.before, self.known = self.known, {}
         self._learn(set().union(*split) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) + END for words in split]
 
