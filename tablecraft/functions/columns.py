@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # space, tab, line feed, carriage return, vertical tab and form feed.
 WHITESPACE_CLASS = "[ \\t\\n\\r\\x0B\\f]"
 
+# Decimal numbers as people write them: no hexadecimal, type suffixes or words such as NaN.
+NUMBER_PATTERN = r"^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$"
+
 STRICT_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
 
@@ -18,9 +21,15 @@ def col_of(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def trimmed(c: Column | str) -> Column:
+    """Text without the white space around it, tabs and line ends included."""
+    return F.btrim(col_of(c), F.lit(" \t\n\r\x0B\f"))
+
+
 def numeric_text(c: Column | str) -> Column:
     """Numeric text as double: surrounding white space trimmed, non-numbers null."""
-    return F.trim(col_of(c)).try_cast("double")
+    t = trimmed(c)
+    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
 
 
 def whole_number_text(c: Column | str, to: str = "int") -> Column:
@@ -30,7 +39,7 @@ def whole_number_text(c: Column | str, to: str = "int") -> Column:
 
 def strict_date_text(c: Column | str, pattern: str = "yyyy-MM-dd") -> Column:
     """A yyyy-MM-dd date, null for any other text (no lenient cast rules)."""
-    t = F.trim(col_of(c))
+    t = trimmed(c)
     return F.when(t.rlike(STRICT_DATE_PATTERN), F.try_to_date(t, pattern))
 
 

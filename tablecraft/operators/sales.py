@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import numeric_text
 from tablecraft.functions.hashing import bill_digest, bill_digest_iterated, hash_type
-from tablecraft.session import broadcast_if_bounded
 
 
 def avg_order_revenue(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -107,7 +106,7 @@ def seller_quota_contribution(orders: DataFrame, sellers: DataFrame) -> DataFram
         .agg(F.sum("pieces").alias("pieces"), F.count("pieces").alias("n"))
     )
     targets = sellers.select("seller_id", numeric_text("daily_target").alias("target"))
-    joined = per_seller.join(broadcast_if_bounded(targets, 100_000), "seller_id")
+    joined = per_seller.join(targets, "seller_id")
     usable = (F.col("target") != 0) & (F.col("n") > 0)
     return joined.select(
         "seller_id",

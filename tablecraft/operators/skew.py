@@ -17,7 +17,6 @@ from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import numeric_text
 from tablecraft.operators.sales import top_products_by_orders
-from tablecraft.session import broadcast_if_bounded
 
 log = logging.getLogger(__name__)
 
@@ -55,15 +54,17 @@ def salt_replicate_dimension(
 
 
 def salt_fact_keys(
-    fact: DataFrame, hot: DataFrame, key: str = "product_id", spread: int = DEFAULT_SPREAD
+    fact: DataFrame, hot: DataFrame, key: str = "product_id", spread: int = DEFAULT_SPREAD,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
-    """Salt hot fact rows with pmod(xxhash64(row), spread); other rows get 0.
+    """Salt hot fact rows with pmod(xxhash64(``salt_by``), spread); other rows get 0.
 
+    By default all columns are hashed; naming a few distinct ones spares the scan the rest.
     The salt depends only on the row's own values, so reruns and repeated
     rows agree, and it is uniform across [0, spread) unlike a rounded rand().
     """
     flagged = _flag_hot(fact, hot, key)
-    row_hash = F.xxhash64(*[F.col(c) for c in fact.columns])
+    row_hash = F.xxhash64(*[F.col(c) for c in salt_by or fact.columns])
     salt = F.when(F.col("__is_hot"), F.pmod(row_hash, F.lit(spread))).otherwise(F.lit(0))
     return flagged.select(*fact.columns, salt.cast("int").alias("salt"))
 
@@ -74,12 +75,13 @@ def salted_join(
     hot: DataFrame,
     key: str = "product_id",
     spread: int = DEFAULT_SPREAD,
+    salt_by: list[str] | None = None,
 ) -> DataFrame:
     """Inner join of fact and dimension on ``key`` through (key, salt).
 
     The fact side is never broadcast; the replicated dimension may be.
     """
-    salted_fact = salt_fact_keys(fact, hot, key, spread)
+    salted_fact = salt_fact_keys(fact, hot, key, spread, salt_by)
     replicated = salt_replicate_dimension(dim, hot, key, spread)
     dim_cols = [c for c in dim.columns if c != key]
     joined = salted_fact.join(replicated, [key, "salt"])
@@ -96,7 +98,7 @@ def salted_join_revenue(
     """Average order revenue through the salted join; equals the plain join's mean."""
     hot = hot if hot is not None else hot_keys(orders, n_hot)
     orders = orders.where(F.col("product_id").isNotNull())
-    joined = salted_join(orders, products, hot, "product_id", spread)
+    joined = salted_join(orders, products, hot, "product_id", spread, ["order_id"])
     revenue = numeric_text("price") * numeric_text("num_pieces_sold")
     return joined.agg(F.avg(revenue).alias("avg_revenue"))
 
@@ -110,7 +112,7 @@ def salted_count_per_key(
         c for c in orders.columns if c != "product_id"
     ])
     catalogue = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    joined = salted_join(orders, catalogue, hot, "product_id", spread)
+    joined = salted_join(orders, catalogue, hot, "product_id", spread, ["order_id"])
     return joined.groupBy("product_id").agg(F.count("*").alias("cnt"))
 
 
@@ -184,18 +186,13 @@ def skew_join_adaptive(
     return out, {"skew_split": split, "plan": plan}
 
 
-def skew_join_null_keys(
-    fact: DataFrame, dim: DataFrame, key: str, dim_columns: list[str], max_dim_rows: int = 1_000_000
-) -> DataFrame:
-    """Left join that routes null-key fact rows around the shuffle.
+def skew_join_null_keys(fact: DataFrame, dim: DataFrame, key: str, dim_columns: list[str], spread: int = 1024) -> DataFrame:
+    """Left join that spreads the fact rows without a key over ``spread`` tasks instead of one.
 
-    Null keys can never match, so those rows skip the join and get null
-    dimension columns; only non-null keys are joined (broadcast when the
-    dimension is proven small, else shuffled).
+    Such rows match nothing. They join on a value that no key has, chosen by a hash of the row, and
+    get null dimension columns; the fact is read once.
     """
-    d = dim.select(F.col(key), *[F.col(c) for c in dim_columns]).where(F.col(key).isNotNull())
-    keyed = fact.where(F.col(key).isNotNull()).join(broadcast_if_bounded(d, max_dim_rows), key, "left")
-    nulls = fact.where(F.col(key).isNull()).select(
-        *fact.columns, *[F.lit(None).cast(dim.schema[c].dataType).alias(c) for c in dim_columns]
-    )
-    return keyed.select(*fact.columns, *dim_columns).unionByName(nulls)
+    nowhere = F.concat(F.lit("\x00"), F.pmod(F.xxhash64(*[F.col(c) for c in fact.columns]), F.lit(spread)).cast("string"))
+    keyed = fact.withColumn("__key", F.coalesce(F.col(key).cast("string"), nowhere))
+    d = dim.where(F.col(key).isNotNull()).select(F.col(key).cast("string").alias("__key"), *dim_columns)
+    return keyed.join(d, "__key", "left").select(*fact.columns, *dim_columns)

@@ -123,7 +123,10 @@ def rank_terms_from_index(articles: DataFrame, terms: list[str] = DEFAULT_TERMS)
 
 
 def parse_articles(lines: DataFrame, column: str = "line") -> DataFrame:
-    """Split '<page><title>T</title><text>X</text></page>' lines into title and text."""
+    """Split '<page><title>T</title><text>X</text></page>' lines into title and text, one row per line.
+
+    A line without the mark between them has a null title, and all of it is text.
+    """
     head, mid, tail = "<page><title>", "</title><text>", "</text></page>"
     line = F.col(column)
     cut = F.instr(line, mid)
@@ -131,4 +134,4 @@ def parse_articles(lines: DataFrame, column: str = "line") -> DataFrame:
     rest_start = cut + len(mid)
     rest_len = F.length(line) - rest_start + 1 - F.when(line.endswith(tail), len(tail)).otherwise(0)
     text = F.substring(line, rest_start, F.greatest(rest_len, F.lit(0)))
-    return lines.where(cut > 0).select(title.alias("title"), text.alias("text"))
+    return lines.select(F.when(cut > 0, title).alias("title"), F.when(cut > 0, text).otherwise(line).alias("text"))

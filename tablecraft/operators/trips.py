@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablecraft.operators.datetimes import date_part_features
-from tablecraft.session import broadcast_if_bounded
 
 # Inclusive latitude / longitude box of the readings kept for enrichment.
 DEFAULT_BOX = (40.53, 40.88, -74.09, -73.72)
@@ -29,13 +28,12 @@ def trip_date_parts(trips: DataFrame, ts: str = "lpepPickupDatetime", country_co
     return date_part_features(trips, ts, country_code)
 
 
-def enrich_holidays(trips_with_parts: DataFrame, holidays: DataFrame, max_holiday_rows: int = 1_000_000) -> DataFrame:
+def enrich_holidays(trips_with_parts: DataFrame, holidays: DataFrame) -> DataFrame:
     """Left join on (calendar date, country code); two holidays on a day give two rows."""
     h = holidays.select(
         F.to_date("date").alias("__hdate"),
         *[F.col(c) for c in HOLIDAY_COLUMNS],
     )
-    h = broadcast_if_bounded(h, max_holiday_rows)
     cond = (trips_with_parts["date"] == h["__hdate"]) & (
         trips_with_parts["country_code"] == h["countryRegionCode"]
     )
@@ -72,14 +70,13 @@ def enrich_trips(
     min_tip: float = 0.0,
     min_total: float = 0.0,
     box=DEFAULT_BOX,
-    max_days: int = 1_000_000,
 ) -> DataFrame:
     """Trips with calendar parts, holidays and daily weather; tip and total above bounds."""
     with_holidays = enrich_holidays(trip_date_parts(trips), holidays)
     slim = with_holidays.drop(*TRIP_COLUMNS_DROPPED)
     # Trip filters do not depend on the joined columns, so Catalyst pushes
     # them below both joins and into the scan.
-    daily = broadcast_if_bounded(daily_weather_stats(weather_in_box(weather, box)), max_days)
+    daily = daily_weather_stats(weather_in_box(weather, box))
     joined = slim.join(daily, "date", "left")
     cols = slim.columns + [c for c in daily.columns if c != "date"]
     return joined.where((F.col("tipAmount") > min_tip) & (F.col("totalAmount") > min_total)).select(*cols)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tablecraft.operators import sales, skew
-from tablecraft.session import read_table
+from tablecraft.session import read_table, scratch_dir
 
 
 def _t(spark, base, name):
@@ -213,16 +213,14 @@ def salted_count_per_key(spark: SparkSession, base: str) -> DataFrame:
     return skew.salted_count_per_key(_t(spark, base, "shop_orders"), _t(spark, base, "products"))
 
 
-def skew_join_adaptive(spark: SparkSession, base: str) -> DataFrame:
-    # Thresholds scaled so the hot product's join partition counts as skewed
-    # even on small inputs; on large inputs the factor over the median rules.
-    out, _report = skew.skew_join_adaptive(
-        _t(spark, base, "shop_orders"),
-        _t(spark, base, "products"),
-        skewed_partition_threshold="64KB",
-        skewed_partition_factor=2.0,
-        advisory_partition_size="64KB",
-    )
+def skew_join_adaptive(spark: SparkSession, base: str, report_to: str | None = None) -> DataFrame:
+    """Average revenue; whether a partition was split, and the plan that ran, are written to ``report_to`` as JSON.
+
+    By default the report lies in a new folder below the checkpoint folder.
+    """
+    out, report = skew.skew_join_adaptive(_t(spark, base, "shop_orders"), _t(spark, base, "products"))
+    rows = [(report["skew_split"], report["plan"])]
+    spark.createDataFrame(rows, "skew_split boolean, plan string").write.json(report_to or scratch_dir(spark, "skew-report"))
     return out
 
 

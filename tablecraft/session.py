@@ -1,12 +1,12 @@
-"""Session-level helpers: table loading, shared scratch space, bounded broadcasts."""
+"""Session-level helpers: table loading, shared scratch space."""
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -26,14 +26,16 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def checkpoint_dir(spark: SparkSession) -> str:
     """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
-    Only when the session leaves it unset (local tests) is a private folder
-    created and registered.
+    Only a local session that leaves it unset gets a private folder; executors of a
+    cluster could not share one, so there the setting is required.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         configured = jdir.get() if jdir.isDefined() else None
     if not configured:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         import tempfile
 
         configured = tempfile.mkdtemp(prefix="tablecraft-ckpt-")
@@ -55,23 +57,3 @@ def local_path(path: str) -> str:
     if path.startswith("file:"):
         return path[len("file:"):]
     return path
-
-
-def is_bounded(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows; reads at most max_rows + 1."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_bounded(df: DataFrame, max_rows: int = 1_000_000) -> DataFrame:
-    """Broadcast-hint ``df`` only after proving it holds at most ``max_rows`` rows.
-
-    Larger inputs are returned unchanged and join through a shuffle, where
-    adaptive execution can still split skewed partitions.
-    """
-    return F.broadcast(df) if is_bounded(df, max_rows) else df
-
-
-def reliable_checkpoint(df: DataFrame) -> DataFrame:
-    """Cut lineage by writing to the shared checkpoint folder (survives executor loss)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)

@@ -23,13 +23,18 @@ from tablecraft.operators.contracts import ASSET_EVENT_CONTRACT, JsonContract, t
 
 DEVICE_SCHEMA = "device string, status string"
 
+#: How much older than the newest file one may be and still be read. The engine remembers every
+#: file of that span, so a long one costs the driver memory and a short one loses late files.
+MAX_FILE_AGE = "36500d"
+
 
 def json_file_stream(spark: SparkSession, folder: str, schema: str = DEVICE_SCHEMA,
-                     files_per_batch: int = 1) -> DataFrame:
+                     files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
     return (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
+        .option("maxFileAge", max_file_age)
         .json(folder)
     )
 
@@ -107,11 +112,13 @@ def contract_quarantine_stream(
     contract: JsonContract = ASSET_EVENT_CONTRACT,
     files_per_batch: int = 1,
     path_transform=None,
+    max_file_age: str = MAX_FILE_AGE,
 ) -> StreamingQuery:
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
         .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
         .load(folder)
     )
     lines = file_lines(files)

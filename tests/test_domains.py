@@ -3,14 +3,19 @@
 import datetime as dt
 import os
 import tempfile
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
 from oracle import compare
+from tablecraft.functions.columns import numeric_text, strict_date_text
 from tablecraft.operators import contracts, forum, intkmeans, text, upkeep
 from tablecraft.plans import articles, forum as forum_plans, survey, trips, upkeep as upkeep_plans
+from tablecraft.session import local_path, scratch_dir
+from tablecraft.sources.readers import load_csv_typed
 from tablecraft.streaming import files as streams
+from tablecraft.streaming.files import append_to_table, json_file_stream, read_stream_table
 
 SQL_CASES = [
     (forum_plans, n) for n in [
@@ -67,30 +72,60 @@ def test_lloyd_keeps_empty_centre_and_truncates(spark):
 
 
 def test_tokenizer_keeps_empty_tokens(spark):
-    lines = spark.createDataFrame([("one",), ("two",), ("",), ("three Three",)], "line string")
-    toks = text.tokenize_words(lines)
-    assert toks.count() == 5
-    counts = {r[0]: r[1] for r in text.word_count(toks).collect()}
-    assert counts == {"one": 1, "two": 1, "three": 2}
-    lines2 = spark.createDataFrame([("one",), ("two",), ("three Three",), ("four" + " " * 10 + "FOUR",)], "line string")
-    assert text.tokenize_words(lines2).count() == 15
-    assert len(text.word_count(text.tokenize_words(lines2)).collect()) == 4
+    lines = spark.createDataFrame([("Red green",), ("",), ("green  RED blue",)], "line string")
+    tokens = text.tokenize_words(lines)
+    assert tokens.count() == 7
+    assert {r[0]: r[1] for r in text.word_count(tokens).collect()} == {"red": 2, "green": 2, "blue": 1}
 
 
 def test_term_ranking_examples(spark):
-    # Made-up article sentences carrying the listed terms.
+    # Made-up articles; only a term that stands alone between spaces counts.
     arts = spark.createDataFrame(
-        [("a", "Groovy and Erlang"), ("b", "Scala with Java"), ("c", "only Scala"), ("d", "Haskell and Java"),
-         ("e", "Java, (Java) java JavaScript"), ("f", "Java")],
+        [("p", "Perl beside Lua beside Perl"), ("q", "Lua, (Lua) lua LuaJIT"), ("r", "Ruby"), ("s", "Lua then Ruby then Rust"), ("t", "Lua")],
         "title string, text string",
     )
-    terms = ["Scala", "Java", "Groovy", "Haskell", "Erlang", "Nope"]
-    assert text.term_document_count(arts, "Java").first()["documents"] == 3
+    terms = ["Rust", "Lua", "Cobol", "Ruby"]
+    assert text.term_document_count(arts, "Lua").first()["documents"] == 3
     ranked = text.rank_terms(arts, terms).orderBy("rank").collect()
-    assert ranked[0]["term"] == "Java" and ranked[-1]["documents"] == 0
-    assert len(text.rank_terms_from_index(arts, terms).collect()) == 5
-    index = {r[0]: r[1] for r in text.inverted_index(arts, ["Scala", "Java"]).collect()}
-    assert index["Scala"] == ["b", "c"]
+    assert [(r["term"], r["documents"]) for r in ranked] == [("Lua", 3), ("Ruby", 2), ("Rust", 1), ("Cobol", 0)]
+    assert text.rank_terms_from_index(arts, terms).count() == 3
+    assert {r[0]: r[1] for r in text.inverted_index(arts, ["Ruby", "Perl"]).collect()} == {"Ruby": ["r", "s"], "Perl": ["p"]}
+
+
+def test_article_lines_without_marks_are_kept(spark):
+    lines = spark.createDataFrame([("<page><title>A</title><text>b c</text></page>",), ("no marks",)], "line string")
+    assert [tuple(r) for r in text.parse_articles(lines).collect()] == [("A", "b c"), (None, "no marks")]
+
+
+def test_numbers_and_dates_are_read_strictly(spark):
+    rows = spark.createDataFrame([("\t2025-06-03 ",), (" 1.5e2",), ("NaN",), ("10d",), ("0x1p3",), ("Infinity",), (".5",)], "t string")
+    got = rows.select(numeric_text("t"), strict_date_text("t").cast("string")).collect()
+    assert [tuple(r) for r in got] == [(None, "2025-06-03"), (150.0, None), (None, None), (None, None), (None, None), (None, None), (0.5, None)]
+
+
+def test_keys_with_a_null_part_may_repeat(spark):
+    rows = spark.createDataFrame([(1, None), (1, None), (1, 2)], "a int, b int")
+    upkeep.reject_duplicate_keys(rows, ["a", "b"])
+    with pytest.raises(upkeep.ConstraintViolation):
+        upkeep.reject_duplicate_keys(rows.union(rows), ["a", "b"])
+
+
+def test_a_bad_line_fails_the_load(spark):
+    folder = scratch_dir(spark, "lines")
+    spark.createDataFrame([("a\t1.5",), ("b\tx",)], "value string").write.text(f"{folder}/in")
+    with pytest.raises(Exception, match="MALFORMED|FAILED_READ"):
+        load_csv_typed(spark, f"{folder}/in", "name string, amount double", f"{folder}/out").count()
+
+
+def test_a_late_file_is_read_once(spark):
+    folder = local_path(scratch_dir(spark, "late"))
+    os.makedirs(f"{folder}/in")
+    for name, days in (("new", 0), ("late", 30)):
+        with open(f"{folder}/in/{name}.json", "w") as f:
+            f.write('{"device": "%s", "status": "ok"}\n' % name)
+        os.utime(f"{folder}/in/{name}.json", (time.time() - days * 86400,) * 2)
+        append_to_table(json_file_stream(spark, f"{folder}/in"), f"{folder}/out", f"{folder}/marks").awaitTermination()
+    assert sorted(r["device"] for r in read_stream_table(spark, f"{folder}/out").collect()) == ["late", "new"]
 
 
 def test_contract_errors(spark):

@@ -12,22 +12,21 @@ ORDER_COLS = "order_id string, product_id string, seller_id string, date string,
 
 @pytest.fixture
 def products(spark):
-    # Catalogue rows as the reference test uses: products 0, 1, 2 at 22, 30 and 91.
     return spark.createDataFrame(
-        [("0", "p0", "22"), ("1", "p1", " 30"), ("2", "p2", "91"), ("3", "p3", "N/A"), ("a-b", "hy", "5")],
+        [("0", "p0", "7.5"), ("1", "p1", " 12"), ("2", "p2", "640"), ("3", "p3", "N/A"), ("a-b", "hy", "5")],
         "product_id string, product_name string, price string",
     )
 
 
 def _orders(spark, ids):
-    pieces = ["26", "13", " 38", "56"]
-    rows = [(str(i), pid, "0", "2025-06-01", pieces[i % 4], "AbA") for i, pid in enumerate(ids)]
+    pieces = ["4", " 9", "71"]
+    rows = [(str(i), pid, "0", "2025-06-01", pieces[i % 3], "AbA") for i, pid in enumerate(ids)]
     return spark.createDataFrame(rows, ORDER_COLS)
 
 
 @pytest.mark.parametrize(
     "ids,expected",
-    [(["10", "20", "30", "40"], 0), (["0", "20", "30", "40"], 1), (["0", "0", "30", "40"], 1), (["0", "0", "1", "2"], 3)],
+    [(["77", "78"], 0), (["2", "77", "2", "2", None], 1), (["1", "a-b", "1", "3", "0", "5000"], 4)],
 )
 def test_products_sold_count_examples(spark, products, ids, expected):
     got = sales.products_sold_count(products, _orders(spark, ids)).first()[0]
@@ -37,9 +36,9 @@ def test_products_sold_count_examples(spark, products, ids, expected):
 def test_avg_revenue_matches_rowwise_mean_and_salted_join(spark, products):
     orders = spark.createDataFrame(
         [
-            ("1", "0", "0", "2025-06-01", "26", "x"),
-            ("1", "0", "0", "2025-06-01", "26", "x"),  # repeated row counts twice
-            ("2", "1", "1", "2025-06-01", " 13", "y"),
+            ("1", "0", "0", "2025-06-01", "6", "x"),
+            ("1", "0", "0", "2025-06-01", "6", "x"),  # repeated row counts twice
+            ("2", "1", "1", "2025-06-01", " 11", "y"),
             ("3", "3", "1", "2025-06-01", "5", "y"),  # price N/A: left out
             ("4", None, "1", None, "7", "z"),  # null product: drops out
             ("5", "a-b", "1", "2025-06-01", "2", "z"),  # hyphenated key must match exactly
@@ -47,13 +46,30 @@ def test_avg_revenue_matches_rowwise_mean_and_salted_join(spark, products):
         ],
         ORDER_COLS,
     )
-    expected = (22 * 26 * 2 + 30 * 13 + 5 * 2) / 4
+    expected = (7.5 * 6 * 2 + 12 * 11 + 5 * 2) / 4
     assert sales.avg_order_revenue(orders, products).first()[0] == pytest.approx(expected)
     for spread in (1, 7, 150):
         got = skew.salted_join_revenue(orders, products, spread=spread, n_hot=2).first()[0]
         assert got == pytest.approx(expected)
 
 
+def test_the_engine_splits_a_hot_key(spark, products):
+    hot = spark.range(200_000).repartition(16).selectExpr("string(id) order_id", "if(id % 10 < 9, '0', '1') product_id", "'2' num_pieces_sold")
+    out, report = skew.skew_join_adaptive(hot, products, "4KB", 1.5, "4KB")
+    assert report["skew_split"] and out.first()[0] == pytest.approx(0.9 * 15 + 0.1 * 24)
+
+
+def test_salted_join_leaves_the_bill_text_unread(spark, small_dir):
+    plan = skew.executed_plan_text(sales_plans.salted_join_revenue(spark, small_dir))
+    assert "order_id" in plan and "bill_raw_text" not in plan
+
+
+def test_rows_without_a_key_join_nothing(spark):
+    fact = spark.createDataFrame([(1, "a"), (2, None), (3, None), (4, "zz")], "n int, k string")
+    dim = spark.createDataFrame([("a", "A"), (None, "none")], "k string, name string")
+    assert sorted(map(tuple, skew.skew_join_null_keys(fact, dim, "k", ["name"]).collect())) == [(1, "a", "A"), (2, None, None), (3, None, None), (4, "zz", None)]
+
+
 def test_salt_is_deterministic_and_spread(spark):
     rows = [(str(i), "0", "0", "d", "1", f"b{i}") for i in range(3000)] + [("x", "9", "0", "d", "1", "b")]
     orders = spark.createDataFrame(rows, ORDER_COLS)
