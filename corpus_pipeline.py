@@ -52,8 +52,11 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of the documents with their tokens and places in sequences of 2048."""
-    return pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep=["doc_id"])
+    """Pieces of the documents with their tokens and places in sequences of 2048.
+
+    Workers remember fewer words than by default, since they have served the other stages too.
+    """
+    return pack_sequences(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), keep=["doc_id"], remember=200_000)
 
 
 STAGES = [

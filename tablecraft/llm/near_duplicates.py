@@ -216,13 +216,14 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     sketches = derive(docs, ["text"], "n_shingles bigint, digest binary, hashes array<bigint>", _sketches(shingle_words), kept).checkpoint()
     sets = sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").cast("long").alias("id"), F.first("n_shingles").alias("n"), F.first("hashes").alias("hashes")).checkpoint()
 
-    # a few tables join most copies; the others then link whole groups instead of each copy again
+    # a few tables give most copies the same head, which stands for them in the others: a large
+    # group of copies is then linked a few times, not once for every copy and table
     tables = list(combinations(range(COLLECTIONS), 2))
     few = tables[:: COLLECTIONS - 1]
-    joined = connected_components(_meetings(sets, few))
-    grouped = sets.join(joined, F.col("id") == F.col("node"), "left").select(F.coalesce("component", "id").alias("id"), "hashes")
-    more = _meetings(grouped, [t for t in tables if t not in few])
-    groups = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
+    first = _meetings(sets, few)
+    heads = first.groupBy(F.greatest("a", "b").alias("node")).agg(F.min(F.least("a", "b")).alias("head"))
+    headed = sets.join(heads, F.col("id") == F.col("node"), "left").select(F.coalesce("head", "id").alias("id"), "hashes")
+    groups = connected_components(first.union(_meetings(headed, [t for t in tables if t not in few])))
 
     weighed = groups.join(sets.select(F.col("id").alias("node"), "n"), "node")
     blocks = weighed.groupBy("component").agg(F.ceil(F.sum("n") / BLOCK_SHINGLES).alias("blocks"))

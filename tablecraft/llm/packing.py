@@ -15,9 +15,6 @@ from tokenizers import Tokenizer
 from tablecraft.llm.batches import derive
 from tablecraft.session import read_table
 
-#: Words that an encoder collects before it forgets those not used since it last did so; bounds its memory.
-CACHE_ENTRIES = 200_000
-
 #: Closes every document.
 END = bytes(4)
 
@@ -71,9 +68,11 @@ class TokenEncoder:
     For vocabularies that lower-case, split words from punctuation, treat white space as a mere
     separator and mark the end of a word: every word is encoded once and remembered. New words of
     letters are encoded together, their ids told apart by the marks. A null text has the end id only.
+    Once ``remember`` words are collected, those not used since the last time are forgotten.
     """
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, remember: int = 600_000):
+        self.remember = remember
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         vocabulary = self.tokenizer.get_vocab()
         self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
@@ -108,19 +107,19 @@ class TokenEncoder:
 
     def __call__(self, texts: list[str | None]) -> list[bytes]:
         split = [self._words(t) for t in texts]
-        if len(self.known) > CACHE_ENTRIES:
+        if len(self.known) > self.remember:
             self.before, self.known = self.known, {}
         self._learn(set().union(*split) - self.known.keys())
         return [b"".join(map(self.known.__getitem__, words)) + END for words in split]
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str) -> TokenEncoder:
+def _encoder(tokenizer_file: str, remember: int) -> TokenEncoder:
     """One for all tasks of a Python worker, so that they share what it knows."""
-    return TokenEncoder(tokenizer_file)
+    return TokenEncoder(tokenizer_file, remember)
 
 
-def pack_sequences(docs: DataFrame, tokenizer_file: str, length: int = 2048, open_bins: int = 1024, keep: list[str] | None = None) -> DataFrame:
+def pack_sequences(docs: DataFrame, tokenizer_file: str, length: int = 2048, open_bins: int = 1024, keep: list[str] | None = None, remember: int = 600_000) -> DataFrame:
     """Cut documents into pieces of at most ``length`` tokens and pack the pieces into sequences.
 
     Returns the columns ``keep`` (all by default) once per piece, with ``piece`` (from 0),
@@ -128,10 +127,11 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, length: int = 2048, ope
     ``sequence_id`` and ``offset``. Only documents longer than ``length`` are cut. Each task packs
     the rows that it reads, longest first among each ``open_bins`` of them, and holds no tokens of earlier
     batches. Null and empty texts are the end id alone. Input columns of these names are replaced.
+    Python workers keep up to twice ``remember`` encoded words, of about 200 bytes each, between tasks.
     """
 
     def make():
-        encode, bins = _encoder(tokenizer_file), OpenBins(length, open_bins)
+        encode, bins = _encoder(tokenizer_file, remember), OpenBins(length, open_bins)
         first, size = TaskContext.get().partitionId() << 32, 4 * length
 
         def work(texts):
