@@ -1,10 +1,8 @@
 """Statistical customer segmentation: standardized RFM features and divisive k-means.
 
 Feature scaling needs two numbers per column (mean, sample deviation); they
-come from one distributed aggregate. Divisive k-means runs each 2-means step
-as one aggregate returning two rows, and scoring uses MLlib's silhouette for
-squared Euclidean distance, computed from per-cluster sums, so only a few
-small rows per step reach the driver.
+come from one distributed aggregate. Clusters and their silhouette come from
+MLlib, which brings only sums per cluster to the driver.
 """
 
 from __future__ import annotations
@@ -12,6 +10,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.evaluation import ClusteringEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
@@ -21,6 +20,11 @@ log = logging.getLogger(__name__)
 
 Z_COLUMNS = ["recency_z", "frequency_z", "log_amount_z"]
 
+#: Added to every coordinate before a fit. MLlib starts the two halves of a cluster apart by a share
+#: of its centre's length, and standardized points are centred on zero, where they would coincide.
+#: Distances stay as they are.
+SHIFT = 10.0
+
 
 def standardize_features(features: DataFrame) -> DataFrame:
     """Recency, frequency and ln(amount) scaled to mean 0 and sample deviation 1.
@@ -59,146 +63,31 @@ class BisectingFit:
     training_cost: float
     clusters: int
     labelled: DataFrame
-    centres: list[list[float]]
-
-
-def _sq_dist(cols: list[str], centre: list[float]) -> F.Column:
-    terms = [(F.col(c) - F.lit(float(v))) * (F.col(c) - F.lit(float(v))) for c, v in zip(cols, centre)]
-    out = terms[0]
-    for t in terms[1:]:
-        out = out + t
-    return out
-
-
-def _leaf_expr(node, cols: list[str]) -> F.Column:
-    """Descend the split tree: at each split take the child with the nearer centre."""
-    if node["children"] is None:
-        return F.lit(node["leaf"])
-    left, right = node["children"]
-    nearer_left = _sq_dist(cols, left["centre"]) <= _sq_dist(cols, right["centre"])
-    return F.when(nearer_left, _leaf_expr(left, cols)).otherwise(_leaf_expr(right, cols))
-
-
-def _leaves(node):
-    if node["children"] is None:
-        return [node]
-    return _leaves(node["children"][0]) + _leaves(node["children"][1])
 
 
-def _number_leaves(root) -> None:
-    for i, leaf in enumerate(_leaves(root)):
-        leaf["leaf"] = i
+def bisecting_kmeans(points: DataFrame, k: int = 4, seed: int = 1, columns=Z_COLUMNS, max_iter: int = 20) -> BisectingFit:
+    """Divisive k-means with at most k clusters, numbered from 0 without gaps.
 
-
-def bisecting_kmeans(
-    points: DataFrame, k: int = 4, seed: int = 1, columns=Z_COLUMNS, max_iter: int = 20
-) -> BisectingFit:
-    """Divisive k-means with k clusters at most; see ``bisecting_kmeans_path``."""
-    return bisecting_kmeans_path(points, k, seed, columns, max_iter)[-1]
-
-
-def bisecting_kmeans_path(
-    points: DataFrame, k: int = 4, seed: int = 1, columns=Z_COLUMNS, max_iter: int = 20
-) -> list[BisectingFit]:
-    """Divisive k-means: repeatedly split the leaf with the largest squared error in two.
-
-    Returns one fit per tree size reached (2, 3, ... up to k leaves; a single
-    leaf if nothing splits): the hierarchy is nested, so the fit for k' < k is
-    the prefix of the same seeded run. Each split runs 2-means on that leaf's
-    points from a seeded start; every
-    iteration is one distributed aggregate returning two rows. Points are
-    assigned by descending the split tree with literal expressions, so no
-    assignment is materialized between rounds. Leaves that cannot be split
-    (fewer than two distinct points) stay whole, so m <= k clusters result,
-    numbered 0..m-1 left to right in the tree.
+    Points are put in a fixed order first, so that the same seed and data give the same clusters.
+    The training cost is the summed squared distance of the points to their cluster's mean.
     """
-    import random
-
-    import copy
-
-    cols = list(columns)
-    rng = random.Random(seed)
-    snapshots = []
-    data = points.select("customer_id", *cols).cache()
-    try:
-        first = data.agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols]).first()
-        if not first["n"]:
-            raise ValueError("no points to cluster")
-        root = {"centre": [float(first[c]) for c in cols], "children": None, "leaf": 0, "splittable": True}
-
-        def leaf_stats(tree):
-            _number_leaves(tree)
-            leaves = _leaves(tree)
-            expr = _leaf_expr(tree, cols)
-            rows = (
-                data.select(expr.alias("leaf"), *cols)
-                .groupBy("leaf")
-                .agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols],
-                     *[F.var_pop(c).alias(f"v_{c}") for c in cols])
-                .collect()
-            )
-            by = {r["leaf"]: r for r in rows}
-            out = []
-            for leaf in leaves:
-                r = by.get(leaf["leaf"])
-                n = r["n"] if r else 0
-                sse = sum((r[f"v_{c}"] or 0.0) for c in cols) * n if r else 0.0
-                out.append((leaf, n, sse))
-            return out
-
-        while len(_leaves(root)) < k:
-            candidates = [(sse, leaf) for leaf, n, sse in leaf_stats(root) if n >= 2 and sse > 1e-12 and leaf["splittable"]]
-            if not candidates:
-                break
-            _, target = max(candidates, key=lambda t: t[0])
-            centre = target["centre"]
-            direction = [rng.gauss(0.0, 1.0) for _ in cols]
-            norm = sum(d * d for d in direction) ** 0.5 or 1.0
-            scale = 1e-3 * (1.0 + sum(v * v for v in centre) ** 0.5)
-            a = [c - scale * d / norm for c, d in zip(centre, direction)]
-            b = [c + scale * d / norm for c, d in zip(centre, direction)]
-            member = _leaf_expr(root, cols) == F.lit(target["leaf"])
-            mine = data.where(member).cache()
-            ok = False
-            for _ in range(max_iter):
-                side = F.when(_sq_dist(cols, a) <= _sq_dist(cols, b), F.lit(0)).otherwise(F.lit(1))
-                rows = mine.groupBy(side.alias("s")).agg(F.count("*").alias("n"), *[F.avg(c).alias(c) for c in cols]).collect()
-                by = {r["s"]: r for r in rows}
-                if len(by) < 2:
-                    ok = False
-                    break
-                na = [float(by[0][c]) for c in cols]
-                nb = [float(by[1][c]) for c in cols]
-                ok = True
-                moved = sum((x - y) ** 2 for x, y in zip(na + nb, a + b))
-                a, b = na, nb
-                if moved <= 1e-12 * (1.0 + sum(v * v for v in a + b)):
-                    break
-            mine.unpersist()
-            if not ok:
-                target["splittable"] = False
-                continue
-            target["children"] = (
-                {"centre": a, "children": None, "leaf": -1, "splittable": True},
-                {"centre": b, "children": None, "leaf": -1, "splittable": True},
-            )
-            snapshots.append(copy.deepcopy(root))
-        if not snapshots or _leaves(snapshots[-1]) != _leaves(root):
-            snapshots.append(copy.deepcopy(root))
-        fits = []
-        for tree in snapshots:
-            final = leaf_stats(tree)
-            cost = float(sum(sse for _, _, sse in final))
-            leaves = _leaves(tree)
-            log.info("divisive k-means seed=%d: %d clusters, training cost %.6f", seed, len(leaves), cost)
-            labelled = points.withColumn("cluster", _leaf_expr(tree, cols).cast("int"))
-            fits.append(BisectingFit(
-                labelled.select("customer_id", "cluster"), cost, len(leaves), labelled,
-                [leaf["centre"] for leaf in leaves],
-            ))
-        return fits
-    finally:
-        data.unpersist()
+    shifted = [f"shifted_{c}" for c in columns]
+    ordered = points.repartition("customer_id").sortWithinPartitions("customer_id", *columns)
+    data = assemble(ordered.select("*", *[(F.col(c) + SHIFT).alias(s) for c, s in zip(columns, shifted)]), shifted)
+    if k > 1:
+        model = BisectingKMeans(k=k, seed=seed, maxIter=max_iter, predictionCol="leaf").fit(data)
+        data = model.transform(data)
+    else:
+        data = data.withColumn("leaf", F.lit(0))
+    squares = sum((F.var_pop(c) for c in columns), F.lit(0.0)) * F.count("*")
+    leaves = data.groupBy("leaf").agg(squares.alias("cost")).orderBy("leaf").collect()
+    if not leaves:
+        raise ValueError("no points to cluster")
+    number = F.create_map(*[F.lit(x) for i, r in enumerate(leaves) for x in (r["leaf"], i)])
+    labelled = data.withColumn("cluster", number[F.col("leaf")]).select(*points.columns, "cluster")
+    cost = float(sum(r["cost"] for r in leaves))
+    log.info("divisive k-means seed=%d: %d clusters, training cost %.6f", seed, len(leaves), cost)
+    return BisectingFit(labelled.select("customer_id", "cluster"), cost, len(leaves), labelled)
 
 
 def silhouette(points: DataFrame, label_col: str, columns=Z_COLUMNS) -> float:
@@ -222,21 +111,12 @@ def choose_cluster_count(points: DataFrame, k_min: int = 3, k_max: int = 4, runs
 def choose_and_fit(
     points: DataFrame, k_min: int = 3, k_max: int = 4, runs: int = 3
 ) -> tuple[DataFrame, dict[tuple[int, int], BisectingFit]]:
-    """Score every k in [k_min, k_max] over seeds 1..runs; also return the fits by (k, seed).
-
-    One divisive run per seed up to k_max yields the fits for all smaller k,
-    since the split hierarchy is nested.
-    """
+    """Score every k in [k_min, k_max] over seeds 1..runs; also return the fits by (k, seed)."""
     spark = points.sparkSession
+    fits = {(k, seed): bisecting_kmeans(points, k, seed) for k in range(k_min, k_max + 1) for seed in range(1, runs + 1)}
     scores: dict[int, list[float]] = {k: [] for k in range(k_min, k_max + 1)}
-    fits: dict[tuple[int, int], BisectingFit] = {}
-    for seed in range(1, runs + 1):
-        path = bisecting_kmeans_path(points, k_max, seed)
-        by_size = {f.clusters: f for f in path}
-        for k in scores:
-            fit = by_size.get(k) or max((f for f in path if f.clusters <= k), key=lambda f: f.clusters)
-            fits[(k, seed)] = fit
-            scores[k].append(silhouette(fit.labelled, "cluster"))
+    for (k, _), fit in fits.items():
+        scores[k].append(silhouette(fit.labelled, "cluster"))
     rows = [(k, sum(v) / len(v)) for k, v in scores.items()]
     best_k = max(rows, key=lambda r: (r[1], -r[0]))[0]
     data = [(k, s, k == best_k) for k, s in rows]

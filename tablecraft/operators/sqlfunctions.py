@@ -1,76 +1,33 @@
 """Named functions callable from SQL: digests, parity, combined bill hash, file base name.
 
-They are vectorized pandas UDFs (Arrow batches), registered under a prefix so
-they never shadow Spark's own ``md5`` or ``hash``. Queries that do not need
-SQL-callable names should use the built-in expressions in
-``tablecraft.functions.hashing``, which stay inside whole-stage codegen.
+They are SQL functions of the session, which Spark expands into built-in expressions. Their
+prefix keeps them from shadowing Spark's own ``md5`` or ``hash``.
 """
 
 from __future__ import annotations
 
-import hashlib
-
-import pandas as pd
-from pyspark.sql import SparkSession
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql import DataFrame, SparkSession
 
 PREFIX = "tc_"
 
-
-@pandas_udf(T.StringType())
-def _md5(s: pd.Series) -> pd.Series:
-    return s.map(lambda t: None if t is None else hashlib.md5(t.encode("utf-8")).hexdigest())
-
-
-@pandas_udf(T.StringType())
-def _sha256(s: pd.Series) -> pd.Series:
-    return s.map(lambda t: None if t is None else hashlib.sha256(t.encode("utf-8")).hexdigest())
-
-
-def _even(t):
-    if t is None:
-        return None
-    try:
-        return int(t.strip()) % 2 == 0
-    except ValueError:
-        return None
-
-
-@pandas_udf(T.BooleanType())
-def _is_even(s: pd.Series) -> pd.Series:
-    return s.map(_even)
-
-
-def _bill_hash(order_id, bill):
-    if bill is None:
-        return None
-    if _even(order_id):
-        h = hashlib.md5(bill.encode("utf-8")).hexdigest()
-        for _ in range(max(1, bill.count("A")) - 1):
-            h = hashlib.md5(h.encode("utf-8")).hexdigest()
-        return h
-    return hashlib.sha256(bill.encode("utf-8")).hexdigest()
-
-
-@pandas_udf(T.StringType())
-def _hash(order_id: pd.Series, bill: pd.Series) -> pd.Series:
-    return pd.Series([_bill_hash(o, b) for o, b in zip(order_id, bill)], dtype=object)
-
-
-@pandas_udf(T.StringType())
-def _file_base_name(s: pd.Series) -> pd.Series:
-    return s.map(lambda p: None if p is None else p.rstrip("/").rsplit("/", 1)[-1].split(".", 1)[0])
+#: Signature and body of each function; ``{p}`` stands for the prefix.
+FUNCTIONS = {
+    "md5": "(t STRING) RETURNS STRING RETURN md5(t)",
+    "sha256": "(t STRING) RETURNS STRING RETURN sha2(t, 256)",
+    "is_even": "(t STRING) RETURNS BOOLEAN RETURN pmod(try_cast(trim(t) AS DECIMAL(38, 0)), 2) = 0",
+    "hash": """(order_id STRING, bill STRING) RETURNS STRING RETURN CASE
+        WHEN {p}is_even(order_id) THEN aggregate(
+            array_repeat(0, greatest(length(bill) - length(replace(bill, 'A', '')), 1) - 1), md5(bill), (h, i) -> md5(h))
+        ELSE sha2(bill, 256) END""",
+    "file_base_name": "(path STRING) RETURNS STRING RETURN split_part(element_at(split(trim(TRAILING '/' FROM path), '/'), -1), '.', 1)",
+}
 
 
 def register(spark: SparkSession, prefix: str = PREFIX) -> list[str]:
-    """Register the functions for SQL; returns the registered names."""
-    funcs = {
-        "md5": _md5, "sha256": _sha256, "is_even": _is_even, "hash": _hash, "file_base_name": _file_base_name,
-    }
-    for name, fn in funcs.items():
-        spark.udf.register(prefix + name, fn)
-    return [prefix + n for n in funcs]
+    """Register the functions for SQL in this session; returns the registered names."""
+    for name, body in FUNCTIONS.items():
+        spark.sql(f"CREATE OR REPLACE TEMPORARY FUNCTION {prefix}{name}{body.replace('{p}', prefix)}")
+    return [prefix + n for n in FUNCTIONS]
 
 
 BILL_HASH_VIEW_SQL = """
@@ -81,7 +38,7 @@ FROM {orders}
 """
 
 
-def bill_hash_sql(spark: SparkSession, orders):
+def bill_hash_sql(spark: SparkSession, orders: DataFrame) -> DataFrame:
     """The iterated bill hash as one SQL statement over the registered functions."""
     register(spark)
     return spark.sql(BILL_HASH_VIEW_SQL, orders=orders)

@@ -37,8 +37,11 @@ def silhouette_score(spark: SparkSession, base: str) -> DataFrame:
 
 
 def choose_cluster_count(spark: SparkSession, base: str) -> DataFrame:
-    points = clustering.standardize_features(_features(spark, base))
-    return clustering.choose_cluster_count(points, 3, 4, 3)
+    points = clustering.standardize_features(_features(spark, base)).cache()
+    try:
+        return clustering.choose_cluster_count(points, 3, 4, 3)
+    finally:
+        points.unpersist()
 
 
 def cluster_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -58,14 +61,14 @@ def rfm_statistical_segmentation(spark: SparkSession, base: str) -> DataFrame:
     """Whole job: features, scaling, k chosen by silhouette, divisive k-means, profile."""
     feats = _features(spark, base).cache()
     points = clustering.standardize_features(feats).cache()
-    choice, fits = clustering.choose_and_fit(points, 3, 4, 3)
-    k = choice.where(F.col("best")).first()["k"]
-    fit = fits[(k, 1)]
-    log.info("statistical segmentation: k=%d, training cost %s", k, fit.training_cost)
-    joined = fit.assignments.join(feats, "customer_id")
-    return joined.groupBy("cluster").agg(
-        F.count("*").alias("customers"),
-        F.avg("recency").alias("avg_recency"),
-        F.avg("frequency").alias("avg_frequency"),
-        F.avg("amount").alias("avg_amount"),
-    )
+    try:
+        choice, fits = clustering.choose_and_fit(points, 3, 4, 3)
+        k = choice.where(F.col("best")).first()["k"]
+        fit = fits[(k, 1)]
+        log.info("statistical segmentation: k=%d, training cost %s", k, fit.training_cost)
+        means = [F.avg(c).alias(f"avg_{c}") for c in ("recency", "frequency", "amount")]
+        profile = fit.assignments.join(feats, "customer_id").groupBy("cluster").agg(F.count("*").alias("customers"), *means)
+        return spark.createDataFrame(profile.collect(), profile.schema)  # one row for each of k clusters
+    finally:
+        points.unpersist()
+        feats.unpersist()

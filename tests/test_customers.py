@@ -104,6 +104,16 @@ def test_divisive_kmeans_laws(spark):
     assert clustering.silhouette(fit.labelled, "cluster") > 0.9
 
 
+def test_whole_segmentation_agrees_with_the_chosen_count(spark, data_dir):
+    scores = segments.choose_cluster_count(spark, data_dir).collect()
+    assert [r["k"] for r in scores] == [3, 4] and all(-1 <= r["mean_silhouette"] <= 1 for r in scores)
+    best = [r["k"] for r in scores if r["best"]]
+    assert len(best) == 1
+    profile = segments.rfm_statistical_segmentation(spark, data_dir).collect()
+    assert sorted(r["cluster"] for r in profile) == list(range(len(profile))) and len(profile) <= best[0]
+    assert sum(r["customers"] for r in profile) == segments.standardize_features(spark, data_dir).count()
+
+
 def test_cluster_profile_matches_sql(spark, data_dir):
     ok, msg = compare(segments.cluster_profile(spark, data_dir), segments.CLUSTER_PROFILE_SQL, data_dir)
     assert ok, msg

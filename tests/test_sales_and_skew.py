@@ -159,3 +159,14 @@ def test_revenue_plan_is_pre_aggregated(spark, data_dir):
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan
     # Column pruning: the order scan never reads the bill text.
     assert "bill_raw_text" not in plan
+
+
+def test_sql_functions_stay_in_built_in_expressions(spark, data_dir):
+    from tablecraft.plans import files
+
+    by_sql = files.sql_registered_functions(spark, data_dir)
+    assert "Python" not in by_sql._jdf.queryExecution().toString()
+    built_in = sales_plans.bill_hash_iterated(spark, data_dir)
+    assert by_sql.exceptAll(built_in).count() == 0 and built_in.exceptAll(by_sql).count() == 0
+    names = spark.sql("SELECT tc_file_base_name('/in/day.csv.gz'), tc_file_base_name('plain'), tc_hash('2', NULL)").first()
+    assert tuple(names) == ("day", "plain", None)
