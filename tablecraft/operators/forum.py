@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import first_tag, tag_array
+from tablecraft.operators.stats import grouped_median
 
 QUESTION = 1
 ANSWER = 2
@@ -199,3 +200,26 @@ def approx_score_quantiles(posts: DataFrame, qs=(0.25, 0.5, 0.75, 0.99), accurac
         F.element_at(qlit, F.col("i") + 1).alias("q"),
         F.col("score").cast("int").alias("score"),
     )
+
+
+def tag_response_times(posts: DataFrame) -> DataFrame:
+    """Questions, answered and accepted ones, and the median hours to a first answer, per tag and year asked.
+
+    Answers are reduced to the earliest of each question before they meet it. An accepted answer
+    counts only if it answers that very question. A first answer dated before its question is a negative wait.
+    """
+    own = answers(posts).where(F.col("ParentId").isNotNull())
+    firsts = own.groupBy(F.col("ParentId").alias("Id")).agg(F.min("CreationDate").alias("first_answer"), F.lit(True).alias("is_answered"))
+    accepted = own.select(F.col("ParentId").alias("Id"), F.col("Id").alias("AcceptedAnswerId"), F.lit(True).alias("is_accepted")).distinct()
+    asked = questions(posts).select("Id", "CreationDate", "AcceptedAnswerId", "Tags").dropDuplicates(["Id"])
+    served = asked.join(firsts, "Id", "left").join(accepted, ["Id", "AcceptedAnswerId"], "left")
+    wait = F.timestamp_diff("MICROSECOND", F.col("CreationDate"), F.col("first_answer")) / 3.6e9
+    tagged = served.select(
+        F.explode(F.array_distinct(tag_array("Tags"))).alias("tag"), F.year("CreationDate").alias("year"),
+        "is_answered", "is_accepted", wait.alias("hours"),
+    )
+    counts = tagged.groupBy("tag", "year").agg(
+        F.count("*").alias("questions"), F.count("is_answered").alias("answered"), F.count("is_accepted").alias("accepted")
+    )
+    medians = grouped_median(tagged, ["tag", "year"], "hours").withColumnRenamed("median", "median_hours")
+    return counts.join(medians, ["tag", "year"], "left")

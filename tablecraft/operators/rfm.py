@@ -178,3 +178,48 @@ def yearly_purchase_stats(purchases: DataFrame) -> DataFrame:
         )
         .withColumn("avg_amount", F.col("total_amount") / F.col("purchases"))
     )
+
+
+#: Segments whose customers can still be won over or lost within the year.
+CONTESTED_SEGMENTS = (
+    "warm high value", "warm low value", "active new high value", "active new low value", "active low value",
+)
+
+
+def least_profitable_segment(segments: DataFrame, revenue: DataFrame, listed=CONTESTED_SEGMENTS) -> DataFrame:
+    """Of the ``listed`` segments, the one with the lowest mean later revenue (ties by name).
+
+    Listed segments without customers are passed over, so there may be no row.
+    """
+    per = segment_revenue(segments.where(F.col("segment").isin(*listed)), revenue)
+    return per.orderBy("avg_revenue", "segment").limit(1).select("segment", "avg_revenue")
+
+
+def customer_lifetime_value(
+    before: DataFrame, after: DataFrame, revenue: DataFrame, years: int = 10, discount: float = 0.10
+) -> DataFrame:
+    """What the customers of each segment are worth in each of the next ``years``.
+
+    The movement between the segmentations ``before`` and ``after``, a year apart, repeats every year,
+    and a segment earns its mean ``revenue`` per customer. Segments that were empty before keep
+    their customers. Only one count per pair of segments reaches the driver.
+    """
+    was = before.select("customer_id", F.col("segment").alias("was"))
+    moved = was.join(after.select("customer_id", "segment"), was["customer_id"].eqNullSafe(after["customer_id"]))
+    moves: dict[str, dict[str, int]] = {}
+    for r in moved.groupBy("was", "segment").count().collect():
+        moves.setdefault(r["was"], {})[r["segment"]] = r["count"]
+    today = {r["segment"]: r for r in segment_revenue(after, revenue).collect()}
+    rows, held = [], {s: float(r["customers"]) for s, r in today.items()}
+    for year in range(years + 1):
+        for segment, customers in held.items():
+            earned = customers * today[segment]["avg_revenue"]
+            rows.append((year, segment, customers, earned, earned / (1 + discount) ** year))
+        following = dict.fromkeys(held, 0.0)
+        for segment, customers in held.items():
+            goes_to = moves.get(segment, {segment: 1})
+            for target, count in goes_to.items():
+                following[target] += customers * count / sum(goes_to.values())
+        held = following
+    schema = "year int, segment string, customers double, revenue double, discounted_revenue double"
+    return after.sparkSession.createDataFrame(rows, schema)

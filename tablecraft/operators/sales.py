@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablecraft.functions.columns import numeric_text
+from tablecraft.functions.columns import numeric_text, whole_number_text
 from tablecraft.functions.hashing import bill_digest, bill_digest_iterated, hash_type
 
 
@@ -189,3 +189,24 @@ def join_anti(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Order rows whose product id matches no catalogue product (null ids kept)."""
     catalogue = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
     return orders.join(catalogue, "product_id", "left_anti").select(*orders.columns)
+
+
+OTHER = "(other)"
+
+
+def sales_cube_limited(orders: DataFrame, k: int = 100) -> DataFrame:
+    """Order rows and pieces by date, product and seller, each with its ``k`` most frequent values and one for the rest.
+
+    Ties go to the smaller text, and null stays a value of its own. The kept values, at most ``k`` for
+    each dimension, are broadcast, so the orders are shuffled only as partial sums.
+    """
+    dimensions = ["date", "product_id", "seller_id"]
+    cube = orders.select(*dimensions, whole_number_text("num_pieces_sold").alias("pieces"))
+    for c in dimensions:
+        counts = orders.where(F.col(c).isNotNull()).groupBy(F.col(c).alias("__kept")).agg(F.count("*").alias("__n"))
+        kept = counts.orderBy(F.desc("__n"), "__kept").limit(k).select("__kept")
+        cube = cube.join(F.broadcast(kept), F.col(c) == F.col("__kept"), "left")
+        cube = cube.withColumn(c, F.when(F.col(c).isNotNull(), F.coalesce("__kept", F.lit(OTHER)))).drop("__kept")
+    return cube.groupBy(*dimensions).agg(
+        F.count("*").alias("order_rows"), F.coalesce(F.sum("pieces"), F.lit(0)).cast("bigint").alias("pieces")
+    )

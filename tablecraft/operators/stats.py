@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -128,3 +128,20 @@ def map_reduce_totals(spark: SparkSession, n: int) -> DataFrame:
         F.coalesce(F.sum("c"), F.lit(0.0)).alias("total"),
         F.count_if(F.col("c") > 0).alias("positives"),
     )
+
+
+def grouped_median(df: DataFrame, keys: list[str], value: str, bin_width: float = 1.0) -> DataFrame:
+    """The exact median of a number per group; for an even count, the mean of the middle two.
+
+    Values are counted in bins first, and only those in the bins around the middle are ranked, so
+    no task sorts a whole group. Keys and values that are null take no part.
+    """
+    known = df.dropna(subset=[*keys, value]).select(*keys, value, F.floor(F.col(value) / bin_width).alias("__bin"))
+    ordered = Window.partitionBy(*keys).orderBy("__bin")
+    bins = known.groupBy(*keys, "__bin").agg(F.count("*").alias("n"))
+    bins = bins.withColumn("upto", F.sum("n").over(ordered)).withColumn("total", F.sum("n").over(Window.partitionBy(*keys)))
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    middle = bins.where((F.col("upto") >= low) & (F.col("upto") - F.col("n") < high)).withColumn("before", F.col("upto") - F.col("n"))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy(*keys, "__bin").orderBy(value))
+    ranked = known.join(middle, [*keys, "__bin"]).withColumn("rank", rank).where(F.col("rank").isin(low, high))
+    return ranked.groupBy(*keys).agg(F.avg(value).alias("median"))

@@ -135,3 +135,22 @@ def parse_articles(lines: DataFrame, column: str = "line") -> DataFrame:
     rest_len = F.length(line) - rest_start + 1 - F.when(line.endswith(tail), len(tail)).otherwise(0)
     text = F.substring(line, rest_start, F.greatest(rest_len, F.lit(0)))
     return lines.select(F.when(cut > 0, title).alias("title"), F.when(cut > 0, text).otherwise(line).alias("text"))
+
+
+def article_keywords(articles: DataFrame, k: int = 5) -> DataFrame:
+    """The ``k`` words that best set each article (title, text) apart: often in it, and in few others.
+
+    The score is the word's occurrences times the log of the number of articles over that of articles with
+    the word. Words are those of :func:`word_count`; ties go to the smaller one. Articles that differ in
+    the case of A to Z alone are one.
+    """
+    plain = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    unique = articles.select("title", plain.alias("text")).distinct()
+    # a title may stand over several texts, which a digest tells apart at every recomputation
+    words = unique.select("title", F.md5("text").alias("digest"), F.explode(F.split("text", WHITESPACE_CLASS, -1)).alias("word"))
+    uses = words.where("word <> ''").groupBy("title", "digest", F.lower("word").alias("word")).agg(F.count("*").alias("n"))
+    spread = uses.groupBy("word").agg(F.count("*").alias("articles"))
+    score = F.round(F.col("n") * F.log(F.lit(float(unique.count())) / F.col("articles")), 6)
+    scored = uses.join(spread, "word").withColumn("score", score)
+    rank = F.row_number().over(Window.partitionBy("title", "digest").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("title", "rank", "word", "score")

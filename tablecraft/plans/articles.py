@@ -64,3 +64,18 @@ def inverted_index(spark: SparkSession, base: str) -> DataFrame:
 INVERTED_INDEX_SQL = f"""
 SELECT term, list_sort(list(DISTINCT title)) AS titles FROM ({_TERM_HITS_SQL}) h GROUP BY term
 """
+
+
+def article_keywords(spark: SparkSession, base: str) -> DataFrame:
+    return text.article_keywords(_articles(spark, base))
+
+
+ARTICLE_KEYWORDS_SQL = r"""
+WITH a AS (SELECT DISTINCT title, text FROM articles),
+w AS (SELECT title, lower(word) AS word, count(*) AS n
+      FROM (SELECT title, unnest(regexp_split_to_array(text, '[ \t\n\r\x0B\f]')) AS word FROM a) WHERE word <> '' GROUP BY 1, 2),
+d AS (SELECT word, count(*) AS articles FROM w GROUP BY 1),
+s AS (SELECT title, word, round(n * ln((SELECT count(*) FROM a) / articles), 6) AS score FROM w JOIN d USING (word)),
+r AS (SELECT title, CAST(row_number() OVER (PARTITION BY title ORDER BY score DESC, word) AS INTEGER) AS rank, word, score FROM s)
+SELECT * FROM r WHERE rank <= 5
+"""

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.operators import rfm, stats
-from tablecraft.session import read_table
+from tablecraft.operators import repurchase, rfm, stats
+from tablecraft.session import read_table, scratch_dir
+
+log = logging.getLogger(__name__)
 
 AS_OF = dt.date(2026, 1, 1)
 EARLIER = dt.date(2025, 1, 1)
@@ -210,3 +213,56 @@ SELECT customer_id, CAST(year(date_of_purchase) AS INTEGER) AS y, CAST(month(dat
        CAST(date_of_purchase AS TIMESTAMP) AS from_ms
 FROM purchases
 """
+
+
+def least_profitable_segment(spark: SparkSession, base: str) -> DataFrame:
+    p = _purchases(spark, base)
+    return rfm.least_profitable_segment(
+        rfm.segment_purchases(p, EARLIER, split_new=True), rfm.customer_period_revenue(p, REVENUE_YEAR)
+    )
+
+
+LEAST_PROFITABLE_SEGMENT_SQL = f"""
+SELECT segment, avg(coalesce(revenue, 0)) AS avg_revenue
+FROM ({_segments_sql('2025-01-01', split_new=True)}) s LEFT JOIN ({CUSTOMER_PERIOD_REVENUE_SQL}) r USING (customer_id)
+WHERE segment IN {rfm.CONTESTED_SEGMENTS}
+GROUP BY segment ORDER BY avg_revenue, segment LIMIT 1
+"""
+
+
+def customer_lifetime_value(spark: SparkSession, base: str, years: int = 10, discount: float = 0.10) -> DataFrame:
+    p = _purchases(spark, base)
+    return rfm.customer_lifetime_value(
+        rfm.segment_purchases(p, EARLIER), rfm.segment_purchases(p, AS_OF), rfm.customer_period_revenue(p, REVENUE_YEAR),
+        years, discount,
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = f"""
+WITH RECURSIVE moves AS (
+  SELECT b.segment AS was, a.segment, count(*) / sum(count(*)) OVER (PARTITION BY b.segment) AS share
+  FROM ({_segments_sql('2025-01-01')}) b JOIN ({_segments_sql('2026-01-01')}) a ON a.customer_id IS NOT DISTINCT FROM b.customer_id
+  GROUP BY 1, 2),
+today AS ({RFM_SEGMENT_REVENUE_SQL}),
+steps AS (SELECT * FROM moves UNION ALL SELECT segment, segment, 1 FROM today WHERE segment NOT IN (SELECT was FROM moves)),
+held AS (
+  SELECT 0 AS year, segment, CAST(customers AS DOUBLE) AS customers FROM today
+  UNION ALL
+  SELECT h.year + 1, s.segment, sum(h.customers * s.share) FROM held h JOIN steps s ON h.segment = s.was
+  WHERE h.year < 10 GROUP BY 1, 2),
+years AS (SELECT CAST(unnest(range(0, 11)) AS INTEGER) AS year)
+SELECT y.year, t.segment, coalesce(h.customers, 0) AS customers, coalesce(h.customers, 0) * t.avg_revenue AS revenue,
+       coalesce(h.customers, 0) * t.avg_revenue / pow(1.1, y.year) AS discounted_revenue
+FROM years y CROSS JOIN today t LEFT JOIN held h ON h.year = y.year AND h.segment = t.segment
+"""
+
+
+def next_year_buyers(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Learn from the customers of two years ago, score last year's; how well the scores rank these is logged.
+
+    The model is saved to ``model_path``, by default in a new folder below the checkpoint folder.
+    """
+    path = model_path or scratch_dir(spark, "buyer-model")
+    scored, quality = repurchase.next_year_buyers(_purchases(spark, base), dt.date(2024, 1, 1), EARLIER, path)
+    log.info("area under the ROC curve of next year's buyers: %.3f", quality)
+    return scored

@@ -188,3 +188,20 @@ SELECT count(*) FILTER (WHERE OwnerUserId IN (SELECT Id FROM forum_users)) AS ma
        count(*) FILTER (WHERE OwnerUserId IS NULL OR OwnerUserId NOT IN (SELECT Id FROM forum_users)) AS unmatched
 FROM posts
 """
+
+
+def tag_response_times(spark: SparkSession, base: str) -> DataFrame:
+    return forum.tag_response_times(_posts(spark, base))
+
+
+TAG_RESPONSE_TIMES_SQL = """
+WITH a AS (SELECT ParentId, Id, CreationDate FROM posts WHERE PostTypeId = 2),
+q AS (SELECT DISTINCT Id, CreationDate, AcceptedAnswerId, unnest(regexp_extract_all(Tags, '<([^>]+)>', 1)) AS tag FROM posts WHERE PostTypeId = 1),
+s AS (SELECT q.tag, q.Id, year(q.CreationDate) AS year, count(a.Id) > 0 AS answered,
+             coalesce(bool_or(a.Id = q.AcceptedAnswerId), false) AS accepted,
+             (epoch_us(min(a.CreationDate)) - epoch_us(any_value(q.CreationDate))) / 3.6e9 AS hours
+      FROM q LEFT JOIN a ON a.ParentId = q.Id GROUP BY 1, 2, 3)
+SELECT tag, CAST(year AS INTEGER) AS year, count(*) AS questions, count(*) FILTER (WHERE answered) AS answered,
+       count(*) FILTER (WHERE accepted) AS accepted, median(hours) AS median_hours
+FROM s GROUP BY 1, 2
+"""

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.operators import sales, skew
+from tablecraft.operators import rules, sales, skew
 from tablecraft.session import read_table, scratch_dir
 
 
@@ -234,3 +234,56 @@ def skew_join_null_keys(spark: SparkSession, base: str) -> DataFrame:
 SKEW_JOIN_NULL_KEYS_SQL = """
 SELECT o.*, s.seller_name, s.daily_target FROM shop_orders o LEFT JOIN sellers s ON o.seller_id = s.seller_id
 """
+
+
+def full_salting_revenue(spark: SparkSession, base: str) -> DataFrame:
+    return skew.full_salting_revenue(_t(spark, base, "shop_orders"), _t(spark, base, "products"))
+
+
+FULL_SALTING_REVENUE_SQL = """
+SELECT o.product_id, count(*) AS order_rows,
+       sum(TRY_CAST(trim(p.price) AS DOUBLE) * TRY_CAST(trim(o.num_pieces_sold) AS DOUBLE)) AS revenue
+FROM shop_orders o JOIN products p ON o.product_id = p.product_id GROUP BY o.product_id
+"""
+
+
+def sales_cube_limited(spark: SparkSession, base: str) -> DataFrame:
+    return sales.sales_cube_limited(_t(spark, base, "shop_orders"))
+
+
+def _limited_sql(column: str) -> str:
+    return f"""CASE WHEN {column} IS NULL OR {column} IN (
+    SELECT {column} FROM shop_orders WHERE {column} IS NOT NULL GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 100)
+  THEN {column} ELSE '(other)' END"""
+
+
+SALES_CUBE_LIMITED_SQL = f"""
+SELECT {_limited_sql('date')} AS date, {_limited_sql('product_id')} AS product_id, {_limited_sql('seller_id')} AS seller_id,
+       count(*) AS order_rows,
+       CAST(coalesce(sum(CASE WHEN regexp_full_match(trim(num_pieces_sold), '[+-]?[0-9]+') THEN TRY_CAST(trim(num_pieces_sold) AS INTEGER) END), 0) AS BIGINT) AS pieces
+FROM shop_orders GROUP BY 1, 2, 3
+"""
+
+
+def order_quality_report(spark: SparkSession, base: str) -> DataFrame:
+    """Failures of the rules that the order table should keep."""
+    orders = _t(spark, base, "shop_orders")
+    return rules.quality_report(
+        orders, unique=["order_id"], filled=orders.columns, valid={"date": "date", "num_pieces_sold": "int"},
+        known={"product_id": _t(spark, base, "products"), "seller_id": _t(spark, base, "sellers")},
+    )
+
+
+_ORDER_COLUMNS = ["order_id", "product_id", "seller_id", "date", "num_pieces_sold", "bill_raw_text"]
+
+ORDER_QUALITY_REPORT_SQL = f"""
+WITH r AS (
+  SELECT 'unique' AS rule, 'order_id' AS column_name, count(*) AS failed
+  FROM (SELECT order_id FROM shop_orders WHERE order_id IS NOT NULL GROUP BY 1 HAVING count(*) > 1)
+  UNION ALL {" UNION ALL ".join(f"SELECT 'filled', '{c}', count(*) FILTER (WHERE {c} IS NULL) FROM shop_orders" for c in _ORDER_COLUMNS)}
+  UNION ALL SELECT 'valid', 'date', count(*) FILTER (WHERE date IS NOT NULL AND (NOT regexp_full_match(trim(date), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') OR TRY_CAST(trim(date) AS DATE) IS NULL)) FROM shop_orders
+  UNION ALL SELECT 'valid', 'num_pieces_sold', count(*) FILTER (WHERE num_pieces_sold IS NOT NULL AND (NOT regexp_full_match(trim(num_pieces_sold), '[+-]?[0-9]+') OR TRY_CAST(trim(num_pieces_sold) AS INTEGER) IS NULL)) FROM shop_orders
+  UNION ALL SELECT 'known', 'product_id', count(*) FROM shop_orders o WHERE product_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = o.product_id)
+  UNION ALL SELECT 'known', 'seller_id', count(*) FROM shop_orders o WHERE seller_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM sellers s WHERE s.seller_id = o.seller_id))
+SELECT rule, column_name, failed, failed = 0 AS passed FROM r
+"""

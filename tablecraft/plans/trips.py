@@ -137,3 +137,31 @@ def boosted_tree_regression(spark: SparkSession, base: str) -> DataFrame:
     path = scratch_dir(spark, "gbt-model")
     regression.boosted_tree_regression(data, features, "tipAmount", keep, model_path=path)
     return regression.load_and_predict(path, data, features, keep)
+
+
+def peak_trips_under_way(spark: SparkSession, base: str) -> DataFrame:
+    return trips.peak_trips_under_way(_t(spark, base, "trips"))
+
+
+PEAK_TRIPS_UNDER_WAY_SQL = """
+WITH t AS (SELECT DISTINCT * FROM trips WHERE lpepDropoffDatetime > lpepPickupDatetime),
+e AS (SELECT puLocationId, lpepPickupDatetime AS moment, 1 AS change FROM t
+      UNION ALL SELECT puLocationId, lpepDropoffDatetime, -1 FROM t),
+r AS (SELECT puLocationId, moment, sum(change) OVER (PARTITION BY puLocationId ORDER BY moment) AS n FROM e)
+SELECT puLocationId, CAST(n AS BIGINT) AS peak_trips, min(moment) AS peak_at FROM r
+GROUP BY puLocationId, n QUALIFY row_number() OVER (PARTITION BY puLocationId ORDER BY n DESC) = 1
+"""
+
+
+def trip_weather_as_of(spark: SparkSession, base: str) -> DataFrame:
+    readings = trips.weather_in_box(_t(spark, base, "weather"))
+    return trips.trip_weather_as_of(
+        _t(spark, base, "trips"), readings, ["vendorID", "lpepPickupDatetime", "puLocationId", "totalAmount"]
+    )
+
+
+TRIP_WEATHER_AS_OF_SQL = f"""
+WITH r AS (SELECT datetime_full AS reading_time, avg(temperature) AS temperature FROM ({WEATHER_IN_BOX_SQL}) w GROUP BY 1)
+SELECT t.vendorID, t.lpepPickupDatetime, t.puLocationId, t.totalAmount, r.reading_time, r.temperature
+FROM trips t ASOF LEFT JOIN r ON t.lpepPickupDatetime >= r.reading_time
+"""

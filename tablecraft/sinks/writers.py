@@ -87,6 +87,17 @@ def overwrite_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
     )
 
 
+def append_to_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
+    """Add the rows of ``df`` to the partitions that they belong to; rows already there stay.
+
+    Columns are matched by name with those of the table, and each must be there.
+    """
+    columns = df.sparkSession.read.parquet(path).columns
+    if set(columns) != set(df.columns):
+        raise ValueError(f"the batch has columns {sorted(df.columns)}, the table {sorted(columns)}")
+    df.select(*columns).write.mode("append").partitionBy(*partition_cols).parquet(path)
+
+
 def write_ancient_datetimes(df: DataFrame, path: str) -> None:
     """Write dates before 1582-10-15 and timestamps before 1900 without calendar rebasing."""
     (

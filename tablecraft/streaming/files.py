@@ -73,9 +73,10 @@ def _batch_writer(table_path: str):
     return write
 
 
-def append_to_table(stream: DataFrame, table_path: str, checkpoint: str) -> StreamingQuery:
+def append_to_table(stream: DataFrame, table_path: str, checkpoint: str, output_mode: str = "append") -> StreamingQuery:
     return (
         stream.writeStream.foreachBatch(_batch_writer(table_path))
+        .outputMode(output_mode)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -92,15 +93,27 @@ def read_as_of_batch(spark: SparkSession, table_path: str, n: int, schema: str =
     return read_stream_table(spark, table_path, schema).where(F.col("batch_id") <= n)
 
 
-def file_lines(stream_of_files: DataFrame) -> DataFrame:
-    """Whole-file text rows -> (path, line_no, line); the piece after a final line feed is dropped."""
+def whole_file_stream(spark: SparkSession, folder: str, files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+    """One row per file, so that its lines can be numbered."""
+    return (
+        spark.readStream.format("text")
+        .option("wholetext", "true")
+        .option("maxFilesPerTrigger", files_per_batch)
+        .option("maxFileAge", max_file_age)
+        .load(folder)
+    )
+
+
+def file_lines(stream_of_files: DataFrame, keep: list[str] | tuple = ()) -> DataFrame:
+    """Whole-file text rows -> (path, line_no, line) and ``keep``; the piece after a final line feed is dropped."""
     pieces = F.split(F.col("value"), "\n", -1)
     n = F.size(pieces)
     trimmed = F.when(F.element_at(pieces, -1) == "", F.slice(pieces, 1, n - 1)).otherwise(pieces)
     return stream_of_files.select(
         F.col("_metadata.file_path").alias("path"),
+        *keep,
         F.posexplode(trimmed).alias("pos", "line"),
-    ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    ).select("path", (F.col("pos") + 1).cast("int").alias("line_no"), "line", *keep)
 
 
 def contract_quarantine_stream(
@@ -110,18 +123,11 @@ def contract_quarantine_stream(
     quarantine_path: str,
     checkpoint: str,
     contract: JsonContract = ASSET_EVENT_CONTRACT,
-    files_per_batch: int = 1,
+    files_per_batch: int = 100,
     path_transform=None,
     max_file_age: str = MAX_FILE_AGE,
 ) -> StreamingQuery:
-    files = (
-        spark.readStream.format("text")
-        .option("wholetext", "true")
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("maxFileAge", max_file_age)
-        .load(folder)
-    )
-    lines = file_lines(files)
+    lines = file_lines(whole_file_stream(spark, folder, files_per_batch, max_file_age))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         b = batch if path_transform is None else batch.withColumn("path", path_transform(F.col("path")))

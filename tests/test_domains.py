@@ -21,13 +21,13 @@ SQL_CASES = [
     (forum_plans, n) for n in [
         "question_answer_pairs", "question_high_score", "posting_vectors", "group_median", "table_row_counts",
         "posts_by_type", "untagged_posts_by_type", "tagged_answers", "questions_per_tag", "top_askers",
-        "posts_with_owner",
+        "posts_with_owner", "tag_response_times",
     ]
-] + [(articles, n) for n in ["term_document_count", "rank_terms", "rank_terms_from_index", "inverted_index"]] + [
+] + [(articles, n) for n in ["term_document_count", "rank_terms", "rank_terms_from_index", "inverted_index", "article_keywords"]] + [
     (survey, n) for n in ["sum_column_families", "timeuse_summary", "timeuse_grouped", "cast_by_type"]
 ] + [
     (trips, n) for n in ["date_part_features", "enrich_holidays", "weather_in_box", "daily_weather_stats",
-                         "describe_columns", "clean_column_names"]
+                         "describe_columns", "clean_column_names", "peak_trips_under_way", "trip_weather_as_of"]
 ] + [(upkeep_plans, n) for n in ["cast_columns", "delete_rows", "enforce_not_null", "refine_raw_table",
                                  "business_key_tracking"]]
 

@@ -127,7 +127,7 @@ NAMES = [
     "avg_order_revenue", "products_sold_count", "distinct_products_per_day", "top_product_by_orders",
     "orders_per_product", "seller_quota_contribution", "seller_dense_ranks", "seller_categories",
     "bill_hash", "duplicate_hashes", "bill_hash_iterated", "join_anti", "hot_keys",
-    "salt_replicate_dimension", "skew_join_null_keys",
+    "salt_replicate_dimension", "skew_join_null_keys", "full_salting_revenue", "sales_cube_limited", "order_quality_report",
 ]
 
 
