@@ -54,18 +54,18 @@ def question_answer_pairs(posts: DataFrame) -> DataFrame:
     return a.join(q, "question_id", "left_semi")
 
 
+def _best_answers(posts: DataFrame) -> DataFrame:
+    """Highest answer score per id that answers name as their question, never below 0."""
+    named = answers(posts).where(F.col("ParentId").isNotNull())
+    return named.groupBy(F.col("ParentId").alias("question_id")).agg(
+        F.greatest(F.max("Score"), F.lit(0)).alias("high_score")
+    )
+
+
 def question_high_score(posts: DataFrame) -> DataFrame:
     """Highest answer score per answered question, never below 0."""
-    per_parent = (
-        answers(posts)
-        .where(F.col("ParentId").isNotNull())
-        .groupBy(F.col("ParentId").alias("question_id"))
-        .agg(F.max("Score").alias("best"))
-    )
     q = questions(posts).select(F.col("Id").alias("question_id"))
-    return per_parent.join(q, "question_id", "left_semi").select(
-        "question_id", F.greatest(F.col("best"), F.lit(0)).alias("high_score")
-    )
+    return _best_answers(posts).join(q, "question_id", "left_semi")
 
 
 def language_index(tags: F.Column | str, unknown_index: int = 0) -> F.Column:
@@ -77,9 +77,8 @@ def language_index(tags: F.Column | str, unknown_index: int = 0) -> F.Column:
 
 def posting_vectors(posts: DataFrame) -> DataFrame:
     """Answered question -> (x = language index x 50,000, y = high score)."""
-    scores = question_high_score(posts)
     q = questions(posts).select(F.col("Id").alias("question_id"), language_index("Tags").alias("lang"))
-    return scores.join(q, "question_id").select(
+    return _best_answers(posts).join(q, "question_id").select(
         "question_id",
         (F.col("lang").cast("bigint") * LANGUAGE_SPREAD).alias("x"),
         F.col("high_score").cast("bigint").alias("y"),

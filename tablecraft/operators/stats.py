@@ -124,10 +124,12 @@ def spread_partitions(df: DataFrame, factor: int = 2) -> DataFrame:
 def map_reduce_totals(spark: SparkSession, n: int) -> DataFrame:
     """sum(cos(x)) and count(cos(x) > 0) over x = 0..n-1, from one cached input."""
     xs = spark.range(0, n).select(F.cos(F.col("id").cast("double")).alias("c")).cache()
-    return xs.agg(
+    totals = xs.agg(
         F.coalesce(F.sum("c"), F.lit(0.0)).alias("total"),
         F.count_if(F.col("c") > 0).alias("positives"),
-    )
+    ).collect()
+    xs.unpersist()
+    return spark.createDataFrame(totals, "total double, positives bigint")
 
 
 def grouped_median(df: DataFrame, keys: list[str], value: str, bin_width: float = 1.0) -> DataFrame:

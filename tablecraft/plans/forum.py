@@ -94,9 +94,10 @@ def forum_question_clusters(spark: SparkSession, base: str) -> DataFrame:
     start = intkmeans.collect_centres(_starting_centres(vectors))
     result = intkmeans.lloyd(vectors, start, eta=20, max_rounds=120)
     log.info("question clustering ran %d rounds", result.rounds)
-    return intkmeans.cluster_language_summary(vectors, result.centres).orderBy(
-        "median_score", "centre_index"
-    )
+    summary = intkmeans.cluster_language_summary(vectors, result.centres).orderBy("median_score", "centre_index")
+    out = spark.createDataFrame(summary.collect(), summary.schema)  # one row for each centre
+    vectors.unpersist()
+    return out
 
 
 def cluster_language_summary(spark: SparkSession, base: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Structured Streaming over folders of JSON-lines files.
 
 * ``json_file_stream``: one file per micro-batch, oldest modification time first.
-* ``running_error_counts``: complete-mode count of error readings per device.
+* ``run_error_counts``: complete count of error readings per device, queryable by name after each batch.
 * ``append_to_table``: idempotent file sink; each micro-batch overwrites its own
   ``batch_id=N`` folder, so a batch replayed after a restart adds no duplicates.
 * ``read_as_of_batch``: the sink table as it stood after batch n (partition pruning).
@@ -48,17 +48,22 @@ def error_counts(stream: DataFrame, status: str = "error") -> DataFrame:
     )
 
 
-def run_error_counts(spark: SparkSession, folder: str, query_name: str, checkpoint: str) -> StreamingQuery:
-    """Start the complete-mode count into an in-memory table queryable by ``query_name``.
+def run_error_counts(spark: SparkSession, folder: str, view: str, table_path: str, checkpoint: str) -> StreamingQuery:
+    """Start the complete count; the temporary view ``view`` shows that of the last micro-batch finished since the start.
 
-    The memory sink keeps one row per device on the driver, which suits a
-    bounded device list; large key sets belong in ``append_to_table``-style sinks.
+    Each micro-batch writes all counts to a folder of its own below ``table_path``, and none pass the driver.
     """
-    counts = error_counts(json_file_stream(spark, folder))
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        path = f"{table_path}/batch_id={batch_id}"
+        batch.write.mode("overwrite").parquet(path)
+        spark.read.schema(batch.schema).parquet(path).createOrReplaceTempView(view)
+
     return (
-        counts.writeStream.outputMode("complete")
-        .format("memory")
-        .queryName(query_name)
+        error_counts(json_file_stream(spark, folder))
+        .writeStream.outputMode("complete")
+        .queryName(view)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
