@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecraft.llm.batches import derive
 from tablecraft.session import read_table
 
-VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+VOID = set("area base basefont bgsound br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is no markup.
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
+#: What may stand in the head of a page. Anything else ends it.
+HEAD_CONTENT = set("base basefont bgsound head link meta noframes noscript script style template title".split())
 INVISIBLE = set("head title script style template noscript iframe noembed noframes datalist object audio video canvas svg select".split())
 BLOCK = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table ul".split())
 #: Blocks with an empty line before and after them.
@@ -46,9 +48,16 @@ def build_tree(html: str) -> Element:
     root = Element("html")
     open_, at = [root], 0
 
+    def end_head() -> None:
+        while open_[-1].tag == "head":
+            open_.pop()
+
     def text(end: int) -> None:
         if end > at:
-            open_[-1].children.append(unescape(html[at:end]))
+            content = unescape(html[at:end])
+            if open_[-1].tag == "head" and SPACE.sub("", content):
+                end_head()
+            open_[-1].children.append(content)
 
     def close(tags: set[str], limits: set[str]) -> None:
         for i in range(len(open_) - 1, 0, -1):
@@ -70,6 +79,8 @@ def build_tree(html: str) -> Element:
             continue
         if tag == "html":
             continue
+        if tag not in HEAD_CONTENT:
+            end_head()
         if tag in IMPLIED_END:
             close(*IMPLIED_END[tag])
         if tag in BLOCK or tag == "table":

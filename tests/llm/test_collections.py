@@ -91,6 +91,12 @@ def test_pages_are_laid_out(spark):
     assert [r["text"] for r in render_pages(odd).orderBy("page_id").collect()][:2] == ["", ""]
 
 
+def test_a_head_ends_where_its_content_does():
+    assert render_text("<head><title>T</title><p>Hello<p>you") == "Hello\n\nyou"
+    assert render_text("<html><head> <meta charset=utf-8><basefont size=3><noscript><img src=x></noscript><style>a</style> Hello <b>you</b>") == "Hello you"
+    assert render_text("<head><title>T</title></head><body>Hello") == "Hello"
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?"), (2, 0, "system", "alone"), (None, 0, "ann", "x")]  # made-up dialogue
     rows = dialogues.rotate_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
