@@ -23,10 +23,14 @@ SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split
 #: What a start tag closes, if it is open, and the elements that this doesn't reach out of.
 IMPLIED_END = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
-    "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}), "tr": ({"tr"}, {"table"}),
-    "thead": ({"thead", "tbody", "tfoot"}, {"table"}), "tbody": ({"thead", "tbody", "tfoot"}, {"table"}), "tfoot": ({"thead", "tbody", "tfoot"}, {"table"}),
     "option": ({"option"}, {"select"}), "body": ({"head"}, set()),
 }
+SECTIONS = {"thead", "tbody", "tfoot"}
+#: What the parts of a table stand in. Their start tags end all that is open within it, such as a form around cells.
+TABLE_PARTS = {
+    "td": {"tr", "table", *SECTIONS}, "th": {"tr", "table", *SECTIONS}, "tr": {"table", *SECTIONS},
+    "thead": {"table"}, "tbody": {"table"}, "tfoot": {"table"}, "caption": {"table"}, "colgroup": {"table"},
+}
 #: Elements deeper than this become siblings, so that no page exhausts the stack.
 DEEPEST = 150
 
@@ -67,6 +71,22 @@ def build_tree(html: str) -> Element:
             if open_[i].tag in limits:
                 return
 
+    def add(element: Element) -> None:
+        (open_[-1] if len(open_) < DEEPEST else open_[DEEPEST - 1]).children.append(element)
+
+    def begin_part(tag: str) -> bool:
+        """Make room for a part of a table; outside of tables there is none."""
+        for i in range(len(open_) - 1, 0, -1):
+            if open_[i].tag in TABLE_PARTS[tag]:
+                del open_[i + 1 :]
+                if tag in ("td", "th") and open_[i].tag != "tr":
+                    add(row := Element("tr"))
+                    open_.append(row)
+                return True
+            if open_[i].tag in INVISIBLE and open_[i].tag != "select":
+                return False
+        return False
+
     while m := MARKUP.search(html, at):
         text(m.start())
         at = m.end()
@@ -75,7 +95,7 @@ def build_tree(html: str) -> Element:
             continue
         tag, attributes = name.lower(), m[3] or m[6] or ""
         if m[1] or m[4]:
-            close({tag}, {"table"} if tag in ("p", "li", "div", "span", "a", "b", "i") else set())
+            close({tag}, set() if tag == "table" or tag in INVISIBLE else {"table"})
             continue
         if tag == "html":
             continue
@@ -83,10 +103,12 @@ def build_tree(html: str) -> Element:
             end_head()
         if tag in IMPLIED_END:
             close(*IMPLIED_END[tag])
+        if tag in TABLE_PARTS and not begin_part(tag):
+            continue
         if tag in BLOCK or tag == "table":
             close({"p"}, {"table", "td", "th", "button", "object"})
         element = Element(tag, attributes)
-        (open_[-1] if len(open_) < DEEPEST else open_[DEEPEST - 1]).children.append(element)
+        add(element)
         if tag in RAW:
             end = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(html, at)
             stop = end.start() if end else len(html)
@@ -149,27 +171,34 @@ def _visible(element: Element) -> bool:
     return element.tag not in INVISIBLE and not (element.attributes and HIDDEN.search(element.attributes))
 
 
-def _rows(table: Element) -> list[list[tuple[list[str], int]]]:
-    """Lines and width in columns of each cell."""
-    rows = []
-    for child in table.children:
-        if isinstance(child, str) or not _visible(child):
-            continue
-        if child.tag == "tr":
-            rows.append([(_lines(c), int(s[1]) if (s := SPAN.search(c.attributes)) else 1) for c in child.children if isinstance(c, Element) and c.tag in ("td", "th") and _visible(c)])
-        elif child.tag in ("thead", "tbody", "tfoot"):
-            rows += _rows(child)
+def _rows(part: Element, out: Layout) -> list[list[tuple[list[str], int]]]:
+    """Lines and width in columns of each cell. What stands outside of cells goes to ``out``, as browsers show it before the table."""
+    rows = [[]] if part.tag == "tr" else []
+    for child in part.children:
+        if isinstance(child, str):
+            out.inline(child)
+        elif part.tag == "tr" and child.tag in ("td", "th"):
+            if _visible(child):
+                rows[0].append((_lines(child), int(s[1]) if (s := SPAN.search(child.attributes)) else 1))
+        elif part.tag != "tr" and child.tag in ("tr", "colgroup", *SECTIONS):
+            if _visible(child):
+                out.block(False)
+                rows += _rows(child, out)
+        else:
+            own_line = child.tag in TABLE_PARTS  # a caption, or a cell of a table that is nested too deep
+            if own_line:
+                out.block(False)
+            _render(Element("div", children=[child]), out, False)
+            if own_line:
+                out.block(False)
+    if part.tag == "tr":
+        out.block(False)
     return rows
 
 
 def _table(table: Element, out: Layout) -> None:
-    for child in table.children:  # a caption, and what is misplaced between the rows
-        if isinstance(child, str):
-            out.inline(child)
-        elif child.tag not in ("tr", "thead", "tbody", "tfoot", "colgroup") and _visible(child):
-            out.add_lines(_lines(child))
+    rows, widths = _rows(table, out), {}
     out.block(False)
-    rows, widths = _rows(table), {}
     for row in rows:
         at = 0
         for lines, span in row:

@@ -97,6 +97,17 @@ def test_a_head_ends_where_its_content_does():
     assert render_text("<head><title>T</title></head><body>Hello") == "Hello"
 
 
+def test_no_text_of_a_table_is_lost():
+    assert render_text("<table><tr><form><td>a<td>b</form><tr><td>c<td>d</table>") == "a  b\nc  d"
+    assert render_text("<form><table><form><tr><td>a</form><td>b</table></form>") == "a  b"
+    assert render_text("<table><tbody><td>a<td>b</tr><td>c<td>d</table>") == "a  b\nc  d"
+    assert render_text("<table><td>a<td>b</table>") == "a  b"
+    assert render_text("<table><colgroup><col><tr><td>a<td>b</table>") == "a  b"
+    assert render_text("<table>w<caption>Cap</caption><tr>x <b>y</b><td>a</tr><tbody>z<p>p</p><tr><td>b</table>") == "w\nCap\nx y\nz\n\np\n\na\nb"
+    assert render_text("<table><tr><td>a<template><td>no</template><td>b<tr hidden><td>no</table>") == "a  b"
+    assert sorted(render_text("<div>" * 147 + "<table><tr><td>a<td>b</table>").split()) == ["a", "b"]
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?"), (2, 0, "system", "alone"), (None, 0, "ann", "x")]  # made-up dialogue
     rows = dialogues.rotate_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
