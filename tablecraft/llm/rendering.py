@@ -35,18 +35,28 @@ TABLE_PARTS = {
 DEEPEST = 150
 
 MARKUP = re.compile(r"<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|(/?)([a-zA-Z][^\s/>]*)([^>]*)>|[!?/][^>]*>)", re.S)
-HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)|style\s*=\s*(?:\"[^\"]*|'[^']*)(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
-SPAN = re.compile(r"colspan\s*=\s*[\"']?\s*([0-9]{1,3})", re.I)
+#: A name, and the value in double, single or no quotes. A quote that is never closed reaches to the end.
+ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)(?:\"|\Z)|'([^']*)(?:'|\Z)|([^\s>\"'][^\s>]*)))?")
+HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+NUMBER = re.compile(r"\s*([0-9]{1,9})")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
 
 @dataclass
 class Element:
     tag: str
-    attributes: str = ""
+    attributes: dict[str, str] = field(default_factory=dict)
     children: list[Element | str] = field(default_factory=list)
 
 
+def parse_attributes(text: str) -> dict[str, str]:
+    """Values by lower-case name; the first of a name counts, and one without a value has an empty one."""
+    found = {}
+    for name, *values in ATTRIBUTE.findall(text):
+        found.setdefault(name.lower(), unescape("".join(values)))
+    return found
+
+
 def build_tree(html: str) -> Element:
     """The element tree, with the end tags that HTML lets authors leave out."""
     root = Element("html")
@@ -107,7 +117,7 @@ def build_tree(html: str) -> Element:
             continue
         if tag in BLOCK or tag == "table":
             close({"p"}, {"table", "td", "th", "button", "object"})
-        element = Element(tag, attributes)
+        element = Element(tag, parse_attributes(attributes))
         add(element)
         if tag in RAW:
             end = re.compile(f"</{tag}(?=[\\s/>])", re.I).search(html, at)
@@ -168,7 +178,11 @@ class Layout:
 
 
 def _visible(element: Element) -> bool:
-    return element.tag not in INVISIBLE and not (element.attributes and HIDDEN.search(element.attributes))
+    return element.tag not in INVISIBLE and "hidden" not in element.attributes and not HIDING_STYLE.search(element.attributes.get("style", ""))
+
+
+def _number(element: Element, attribute: str) -> int:
+    return int(m[1]) if (m := NUMBER.match(element.attributes.get(attribute, ""))) else 1
 
 
 def _rows(part: Element, out: Layout) -> list[list[tuple[list[str], int]]]:
@@ -179,7 +193,7 @@ def _rows(part: Element, out: Layout) -> list[list[tuple[list[str], int]]]:
             out.inline(child)
         elif part.tag == "tr" and child.tag in ("td", "th"):
             if _visible(child):
-                rows[0].append((_lines(child), int(s[1]) if (s := SPAN.search(child.attributes)) else 1))
+                rows[0].append((_lines(child), min(_number(child, "colspan"), 1000)))
         elif part.tag != "tr" and child.tag in ("tr", "colgroup", *SECTIONS):
             if _visible(child):
                 out.block(False)
@@ -216,7 +230,7 @@ def _table(table: Element, out: Layout) -> None:
 
 
 def _render(element: Element, out: Layout, pre: bool) -> None:
-    number = int(m[1]) if (m := re.search(r"start\s*=\s*[\"']?([0-9]{1,9})", element.attributes)) else 1
+    number = _number(element, "start")
     for child in element.children:
         if isinstance(child, str):
             out.inline(child, pre)

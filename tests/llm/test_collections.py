@@ -108,6 +108,14 @@ def test_no_text_of_a_table_is_lost():
     assert sorted(render_text("<div>" * 147 + "<table><tr><td>a<td>b</table>").split()) == ["a", "b"]
 
 
+def test_only_the_attributes_hidden_and_style_hide():
+    for shown in ('class="menu hidden large"', "title='a hidden gem'", 'data-x="style=\'display:none\'"', "data-hidden", 'title = "a > hidden b"', "class=hidden"):
+        assert render_text(f"<body {shown}><p>text") == "text"
+    for hiding in ("hidden", "class=a HIDDEN=''", 'id="a"hidden', "style=display:none", "style = 'color: red; visibility: hidden'"):
+        assert render_text(f"<p {hiding}>no</p>text") == "text"
+    assert render_text('<ol data-start="7" start="3"><li>a</ol>') == "3. a"
+
+
 def test_every_speaker_is_the_assistant_once(spark):
     turns = [(1, 0, "system", "Be kind"), (1, 1, "ann", "Hi"), (1, 2, "bob", None), (1, 3, None, "?"), (2, 0, "system", "alone"), (None, 0, "ann", "x")]  # made-up dialogue
     rows = dialogues.rotate_perspectives(spark.createDataFrame(turns, "conv_id bigint, turn bigint, role string, text string")).collect()
