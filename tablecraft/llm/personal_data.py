@@ -25,6 +25,7 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 TELLING = re.compile(r"[0-9@]")
 TOKEN = re.compile(r"\S+")
+WORD = re.compile(r"\w")
 EDGES = re.compile(r"^[^\w+(]*(.*?)[^\w)]*$", re.S)
 HEX_RUN = re.compile(r"[0-9A-Fa-f]{24,}")
 LONG_RUN = re.compile(r"[A-Za-z0-9_-]{20,}")
@@ -226,8 +227,17 @@ def model_spans(text: str, weights: np.ndarray) -> list[tuple[str, int, int]]:
     return found
 
 
+def _covered(text: str, start: int, end: int, taken: list[tuple[int, int]], k: int) -> bool:
+    """Whether the sorted spans ``taken`` from the k-th on leave no more than punctuation and spaces between start and end."""
+    while k < len(taken) and taken[k][0] < end:
+        if WORD.search(text, start, taken[k][0]):
+            return False
+        start, k = max(start, taken[k][1]), k + 1
+    return not WORD.search(text, start, end)
+
+
 def personal_spans(text: str | None, weights: np.ndarray) -> list[dict]:
-    """The spans of the patterns, and those of the model that touch none of them."""
+    """The spans of the patterns, and those of the model that reach beyond them; these may overlap."""
     if not text or not TELLING.search(text):
         return []
     exact = pattern_spans(text)
@@ -236,7 +246,7 @@ def personal_spans(text: str | None, weights: np.ndarray) -> list[dict]:
     for kind, a, b in model_spans(text, weights):
         while k < len(taken) and taken[k][1] <= a:
             k += 1
-        if a < b and not any(x < b and y > a for x, y in taken[max(0, k - 3) : k + 1]):
+        if a < b and not _covered(text, a, b, taken, k):
             more.append((kind, a, b))
     spans = [(*s, True) for s in exact] + [(*s, False) for s in more]
     return [{"kind": k, "start": a, "end": b, "exact": e} for k, a, b, e in sorted(spans, key=lambda s: (KINDS.index(s[0]), s[1]))]
@@ -253,6 +263,7 @@ def find_personal_data(docs: DataFrame, weights: np.ndarray | None = None, keep:
 
 
 def _redacted(text: str | None, spans: list[dict]) -> str | None:
+    """``text`` with one mark for each run of overlapping spans, of the kind of the first and longest."""
     if not spans:
         return text
     out, at = [], 0

@@ -134,3 +134,13 @@ def test_redaction_keeps_the_rest(spark, odd):
     docs = spark.createDataFrame([(1, "mail a.b@example.com now"), (2, None), (3, "nothing")], "doc_id bigint, text string")
     assert [r["text"] for r in personal_data.redact_personal_data(docs).orderBy("doc_id").collect()] == ["mail [EMAIL] now", None, "nothing"]
     assert personal_data.redact_personal_data(odd).exceptAll(odd).count() == 0
+
+
+def test_a_secret_with_a_card_number_inside_is_masked_whole():
+    weights = personal_data.fit_span_model()
+    text = "key = deadbeefcafe4111111111111111abcdefabcdef end"  # a made-up secret
+    spans = personal_data.personal_spans(text, weights)
+    assert [(s["kind"], s["start"], s["end"], s["exact"]) for s in spans] == [("card", 18, 34, True), ("secret", 6, 46, False)]
+    assert personal_data._redacted(text, spans) == "key = [SECRET] end"
+    text = "call (+1 (202) 555-0101) or a.b@example.com."  # made-up data, all of it found by patterns
+    assert all(s["exact"] for s in personal_data.personal_spans(text, weights))
