@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from dataclasses import dataclass
 
 import numpy as np
@@ -59,28 +58,34 @@ def size_features(bad: bytes, good: bytes):
     return measure
 
 
-def fit_quality(sample: DataFrame, dictionary_bytes: int = 32_768, text_chars: int = 20_000) -> CompressionClassifier:
-    """Train on ``sample`` (text, label), which must be bounded: its texts go to the driver.
+def fit_quality(sample: DataFrame, dictionary_bytes: int = 32_768) -> CompressionClassifier:
+    """Train on whole texts: ``sample`` (text, label), whose number of rows must be bounded.
 
-    Every other text builds the dictionary of its class, the rest calibrate. Training reads at
-    most ``text_chars`` of a text; scoring always reads all of it. With too few texts of a class
-    for a dictionary, its raw text serves as one. Lines that several texts share, such as notices
+    About half of the texts, which go to the driver, build the dictionary of their class; the rest
+    calibrate. With too few texts of a class for a dictionary, its raw text serves as one. Lines that several texts share, such as notices
     and copied passages, tell nothing of quality and stay out of the dictionaries.
     """
-    rows = sample.select(F.substring("text", 1, text_chars).alias("text"), "label").distinct().orderBy(F.xxhash64("text"), "label").collect()
-    spread = Counter(line for r in rows for line in set(r["text"].split("\n")))
+    calibrates = F.pmod(F.xxhash64("text"), F.lit(2)) == 1
+    unique = sample.select("text", "label").distinct().checkpoint()
+    lines = unique.select(F.explode(F.array_distinct(F.split("text", "\n"))).alias("line"))
+    shared = {r["line"] for r in lines.groupBy("line").count().where("count > 1").select("line").collect()}
+    rows = unique.where(~calibrates).orderBy(F.xxhash64("text"), "label").collect()
     raw = []
     for label in (0, 1):
-        own = ["\n".join(x for x in r["text"].split("\n") if spread[x] == 1) for r in rows[::2] if r["label"] == label]
+        own = ["\n".join(x for x in r["text"].split("\n") if x not in shared) for r in rows if r["label"] == label]
         frames = [f for text in own for f in _frames(text) if len(f) > 8]
         try:
             raw.append(zstandard.train_dictionary(dictionary_bytes, frames).as_bytes())
         except zstandard.ZstdError:
             raw.append(b"".join(frames)[-dictionary_bytes:] or b"no text")
-    measure = size_features(*raw)
-    rest = rows[1::2]
-    x = np.array([measure(r["text"]) for r in rest]).reshape(-1, 2)
-    weights = fit_logistic(x, np.array([r["label"] for r in rest], dtype=float), ridge=1e-3)
+
+    def make():
+        measure = size_features(*raw)
+        return lambda texts: tuple(zip(*map(measure, texts))) or ((), ())
+
+    sizes = derive(unique.where(calibrates), ["text"], "difference double, share double", make, keep=["label"])
+    found = np.array(sorted(map(tuple, sizes.collect())), dtype=float).reshape(-1, 3)
+    weights = fit_logistic(found[:, 1:], found[:, 0], ridge=1e-3)
     return CompressionClassifier(*raw, tuple(weights))
 
 

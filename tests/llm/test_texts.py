@@ -47,6 +47,14 @@ def test_scores_of_odd_rows(spark, odd):
         assert scored.where("false").count() == 0
 
 
+def test_quality_learns_from_the_end_of_long_texts(spark):
+    start = "x " * 10_500 + "\n"
+    good, bad = (lambda i: f"plain words number {i} of a quiet text " * 9), (lambda i: f"## {i} !! ## {i * 7} !! " * 14)
+    sample = spark.createDataFrame([(start + make(i), label) for i in range(40) for make, label in ((good, 1), (bad, 0))], "text string, label int")
+    high, low = quality.fit_quality(sample).scorer()([good(50), bad(50)])[0]
+    assert high > 0.9 and low < 0.1
+
+
 def test_a_sample_counts_an_id_once_and_skips_null_labels(spark):
     docs = spark.createDataFrame([(1, "a"), (2, "b"), (3, None), (4, "d")], "doc_id bigint, text string")
     labels = spark.createDataFrame([(1, 1), (1, 1), (1, 0), (2, None), (3, 1), (4, 0), (None, 1)], "doc_id bigint, good int")
