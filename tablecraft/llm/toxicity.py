@@ -6,13 +6,13 @@ import math
 from dataclasses import dataclass
 
 import numpy as np
-import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablecraft.llm.batches import WordCache, derive, expand
 from tablecraft.llm.batches import letter_words as _bytes_words
 from tablecraft.llm.labelled import fit_logistic, in_fold, labelled_sample, probability
+from tablecraft.llm.near_duplicates import collection_hashes, shingler
 from tablecraft.session import read_table
 
 #: Letters of a word's stem, which scores the inflected forms that were never seen.
@@ -102,8 +102,9 @@ def _count_words():
 
 
 def _copy_key():
-    """The least hash of a text's words, which a text and its near copies mostly share."""
-    return lambda texts: ([min((xxhash.xxh3_64_intdigest(w) >> 1 for w in set(toxic_words(t))), default=0) for t in texts],)
+    """A hash of several minhashes of a text's word pairs, which a text and its near copies mostly share, and no others."""
+    shingles = shingler(2)
+    return lambda texts: ([int(collection_hashes(shingles(t))[0]) >> 1 for t in texts],)
 
 
 def fit_toxicity(sample: DataFrame, prior_share: float = 0.1, min_z: float = 2.9, max_words: int = 20_000) -> ToxicityModel:
@@ -111,7 +112,7 @@ def fit_toxicity(sample: DataFrame, prior_share: float = 0.1, min_z: float = 2.9
 
     A word's log-odds between the classes are shrunk by a Dirichlet prior that follows the whole
     sample's frequencies with ``prior_share`` of its weight. The ``max_words`` most significant of
-    those above ``min_z`` standard errors are kept. Of texts that share their least word hash, as
+    those above ``min_z`` standard errors are kept. Of texts that share their copy key, as near
     copies do, one counts. Three quarters of the texts give the odds, the rest calibrate.
     """
     unique = derive(sample, ["text"], "copy bigint", _copy_key).dropDuplicates(["copy", "label"]).select("text", "label", (F.pmod(F.xxhash64("copy"), F.lit(4)) == 0).alias("calibrates")).checkpoint()

@@ -66,6 +66,11 @@ def test_logistic_regression_separates():
     assert ((probability(x, fit_logistic(x, (x[:, 0] > 0).astype(float), 0.01)) > 0.5) == (x[:, 0] > 0)).all()
 
 
+def test_only_copies_share_their_key():
+    text, copy, other = toxicity._copy_key()(["one two three four", "One  two three FOUR", "four two one three"])[0]
+    assert text == copy != other
+
+
 def test_segments_have_the_greatest_sum():
     rng = np.random.default_rng(1)
     for _ in range(300):
