@@ -3,21 +3,15 @@
 from __future__ import annotations
 
 import os
-import re
-from functools import lru_cache
 
-import numpy as np
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tablecraft.llm.batches import derive
+from tablecraft.llm.tokens import shared_encoder
 from tablecraft.session import read_table
 
-#: Closes every document.
-END = bytes(4)
-
 
 class OpenBins:
     """Bounded-space best fit: at most ``limit`` bins are open, indexed by free space in a bitset.
@@ -58,67 +52,6 @@ class OpenBins:
         return number, self.capacity - free
 
 
-#: A full stop or comma after other punctuation, with which it forms one token or more.
-PUNCTUATION = re.compile(r"[\W_][.,] ")
-
-
-class TokenEncoder:
-    """Token ids of many texts, each followed by the end id 0, as little-endian unsigned 32-bit integers.
-
-    For vocabularies that lower-case, split words from punctuation, treat white space as a mere
-    separator and mark the end of a word: every word is encoded once and remembered. New words of
-    letters are encoded together, their ids told apart by the marks. A null text has the end id only.
-    Once ``remember`` words are collected, those not used since the last time are forgotten.
-    """
-
-    def __init__(self, tokenizer_file: str, remember: int = 600_000):
-        self.remember = remember
-        self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        vocabulary = self.tokenizer.get_vocab()
-        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
-        self.ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
-        self.known: dict[str, bytes] = {}
-        self.before: dict[str, bytes] = {}  # what was known when ``known`` last began afresh
-
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-
-    def _learn(self, words: set[str]) -> None:
-        again = words & self.before.keys()
-        self.known.update(zip(again, map(self.before.__getitem__, again)))
-        words -= again
-        letters = [w for w in words if w.isalpha()]
-        for i in range(0, len(letters), 1000):
-            part = letters[i : i + 1000]
-            ids = self._ids(" ".join(part))
-            stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
-            if len(stops) == len(part):
-                raw = ids.tobytes()
-                self.known.update(zip(part, map(raw.__getitem__, map(slice, [0, *stops], stops))))
-        self.known.update((w, self._ids(w).tobytes()) for w in words - self.known.keys())
-
-    def _words(self, text: str | None) -> list[str]:
-        text = (text or "").replace("\n", " ") + " "
-        if "\u03a3" not in text:  # a capital sigma has two small forms, so its texts are left to the tokenizer
-            text = text.lower()
-        if not PUNCTUATION.search(text):
-            text = text.replace(". ", " . ").replace(", ", " , ")
-        return text.split(" ")
-
-    def __call__(self, texts: list[str | None]) -> list[bytes]:
-        split = [self._words(t) for t in texts]
-        if len(self.known) > self.remember:
-            self.before, self.known = self.known, {}
-        self._learn(set().union(*split) - self.known.keys())
-        return [b"".join(map(self.known.__getitem__, words)) + END for words in split]
-
-
-@lru_cache(maxsize=1)
-def _encoder(tokenizer_file: str, remember: int) -> TokenEncoder:
-    """One for all tasks of a Python worker, so that they share what it knows."""
-    return TokenEncoder(tokenizer_file, remember)
-
-
 def pack_sequences(docs: DataFrame, tokenizer_file: str, length: int = 2048, open_bins: int = 1024, keep: list[str] | None = None, remember: int = 600_000) -> DataFrame:
     """Cut documents into pieces of at most ``length`` tokens and pack the pieces into sequences.
 
@@ -131,7 +64,7 @@ def pack_sequences(docs: DataFrame, tokenizer_file: str, length: int = 2048, ope
     """
 
     def make():
-        encode, bins = _encoder(tokenizer_file, remember), OpenBins(length, open_bins)
+        encode, bins = shared_encoder(tokenizer_file, remember), OpenBins(length, open_bins)
         first, size = TaskContext.get().partitionId() << 32, 4 * length
 
         def work(texts):
