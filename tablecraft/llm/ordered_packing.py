@@ -27,6 +27,9 @@ PENALTIES = (1, 8, 64)
 #: Within a sentence longer than ``LONG`` tokens, a sequence may end at every ``STEP``-th.
 LONG, STEP = 128, 16
 
+#: Shorter sequences count as padded even if they are a power of two long: each costs the trainer a row.
+SHORTEST = 128
+
 
 def possible_cuts(ends_document: np.ndarray, ends_sentence: np.ndarray, penalties: tuple[int, int, int] = PENALTIES) -> tuple[np.ndarray, np.ndarray]:
     """Where sequences may end in a row of tokens, as numbers of tokens before the cut, and what each cut costs.
@@ -42,35 +45,40 @@ def possible_cuts(ends_document: np.ndarray, ends_sentence: np.ndarray, penaltie
     return cuts, np.concatenate([[0], costs])
 
 
-def cheapest_cuts(cuts: np.ndarray, costs: np.ndarray, length: int = 2048) -> list[int]:
+def cheapest_cuts(cuts: np.ndarray, costs: np.ndarray, length: int = 2048, shortest: int = SHORTEST) -> list[int]:
     """Those of ``cuts`` between which all tokens form sequences with the least padding and penalties.
 
-    A sequence shorter than ``length`` is padded to it, unless its own length is a power of two.
-    The best last sequence before a cut starts either where the cost so far, less the tokens that
-    save padding, is least, which a monotone queue over the last ``length`` tokens knows, or
-    exactly a power of two before. Cuts must be at most ``length`` tokens apart.
+    A sequence shorter than ``length`` is padded to it, unless its own length is a power of two from
+    ``shortest`` on. The best last sequence before a cut starts either where the cost so far, less the
+    tokens that save padding, is least, which a monotone queue over the last ``length`` tokens
+    knows, or exactly a power of two before. Cuts must be at most ``length`` tokens apart.
     """
     unpadded: dict[int, list[int]] = {}
-    for size in [1 << k for k in range(length.bit_length()) if 1 << k <= length]:
-        at = np.minimum(np.searchsorted(cuts, cuts - size), len(cuts) - 1)
-        for i in np.flatnonzero(cuts[at] == cuts - size).tolist():
-            unpadded.setdefault(i, []).append(int(at[i]))
+    for size in [1 << k for k in range(length.bit_length()) if shortest <= 1 << k <= length]:
+        at = np.searchsorted(cuts, cuts - size)  # the cut itself is there for sizes beyond the first token
+        hits = np.flatnonzero(cuts[at] == cuts - size)
+        for i, k in zip(hits.tolist(), at[hits].tolist()):
+            unpadded.setdefault(i, []).append(k)
     places, best, came_from = cuts.tolist(), [0], [0]
-    queue = deque([(0, 0)])  # (cost so far + place, cut), both rising
+    queue = deque([0])  # cuts with rising cost so far + place
+    keys = [0]  # that sum, by cut
     for i, (place, cost) in enumerate(zip(places[1:], costs[1:].tolist()), 1):
-        while places[queue[0][1]] < place - length:
+        while places[queue[0]] < place - length:
             queue.popleft()
-        least, start = queue[0]
-        least += length - place
-        for k in unpadded.get(i, ()):
-            if best[k] < least:
-                least, start = best[k], k
-        best.append(least + cost)
+        start = queue[0]
+        least = keys[start] + length - place
+        if i in unpadded:
+            for k in unpadded[i]:
+                if best[k] < least:
+                    least, start = best[k], k
+        least += cost
+        best.append(least)
         came_from.append(start)
-        key = least + cost + place
-        while queue and queue[-1][0] >= key:
+        key = least + place
+        while queue and keys[queue[-1]] >= key:
             queue.pop()
-        queue.append((key, i))
+        keys.append(key)
+        queue.append(i)
     path = [len(places) - 1]
     while path[-1]:
         path.append(came_from[path[-1]])

@@ -23,7 +23,7 @@ def test_cuts_cost_as_little_as_any():
         least = [0]
         for j in range(1, len(cuts)):
             least.append(min(least[i] + padding(cuts[j] - cuts[i], 32) for i in range(j) if cuts[j] - cuts[i] <= 32) + costs[j])
-        found = op.cheapest_cuts(cuts, costs, 32)
+        found = op.cheapest_cuts(cuts, costs, 32, shortest=1)
         price = dict(zip(cuts.tolist(), costs.tolist()))
         assert found[0] == 0 and found[-1] == cuts[-1]
         assert sum(padding(b - a, 32) + price[b] for a, b in zip(found, found[1:])) == least[-1]
