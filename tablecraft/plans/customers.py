@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.operators import repurchase, rfm, stats
+from tablecraft.operators import active_users, repurchase, rfm, stats
 from tablecraft.session import read_table, scratch_dir
 
 log = logging.getLogger(__name__)
@@ -266,3 +266,18 @@ def next_year_buyers(spark: SparkSession, base: str, model_path: str | None = No
     scored, quality = repurchase.next_year_buyers(_purchases(spark, base), dt.date(2024, 1, 1), EARLIER, path)
     log.info("area under the ROC curve of next year's buyers: %.3f", quality)
     return scored
+
+
+def active_customers_by_month(spark: SparkSession, base: str) -> DataFrame:
+    """About how many customers bought in the twelve months up to each month, from daily summaries below the checkpoint folder."""
+    summaries = scratch_dir(spark, "daily-customers")
+    active_users.summarize_days(_purchases(spark, base), "date_of_purchase", "customer_id", summaries)
+    return active_users.active_by_month(spark, summaries)
+
+
+#: Exact numbers, of which the estimates may differ by 5 % or 2 customers.
+ACTIVE_CUSTOMERS_BY_MONTH_SQL = """
+WITH m AS (SELECT unnest(generate_series(date_trunc('month', min(date_of_purchase)), date_trunc('month', max(date_of_purchase)), INTERVAL 1 MONTH)) AS month FROM purchases)
+SELECT CAST(m.month AS DATE) AS month, count(DISTINCT customer_id) AS customers
+FROM m LEFT JOIN purchases ON date_trunc('month', date_of_purchase) BETWEEN m.month - INTERVAL 11 MONTH AND m.month GROUP BY 1
+"""

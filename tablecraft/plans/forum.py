@@ -5,8 +5,10 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tablecraft.operators import forum, intkmeans
+from tablecraft.operators.sliced_join import join_in_slices
 from tablecraft.session import read_table
 
 log = logging.getLogger(__name__)
@@ -206,3 +208,16 @@ SELECT tag, CAST(year AS INTEGER) AS year, count(*) AS questions, count(*) FILTE
        count(*) FILTER (WHERE accepted) AS accepted, median(hours) AS median_hours
 FROM s GROUP BY 1, 2
 """
+
+
+def post_authors(spark: SparkSession, base: str, slice_size: int = 1_000_000) -> DataFrame:
+    """Every post with its author's name and reputation; at most ``slice_size`` users are copied to the tasks at a time."""
+    posts = _posts(spark, base).select(F.col("Id").alias("post_id"), F.col("OwnerUserId").alias("owner_user_id"))
+    users = read_table(spark, base, "forum_users").select("Id", F.col("DisplayName").alias("display_name"), F.col("Reputation").alias("reputation"))
+    return join_in_slices(posts, users, "owner_user_id", "Id", slice_size)
+
+
+POST_AUTHORS_SQL = """
+SELECT p.Id AS post_id, p.OwnerUserId AS owner_user_id, u.DisplayName AS display_name, u.Reputation AS reputation
+FROM posts p LEFT JOIN forum_users u ON u.Id = p.OwnerUserId
+"""

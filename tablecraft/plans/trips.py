@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tablecraft.operators import datetimes, regression, stats, trips
 from tablecraft.operators.upkeep import clean_column_names as _clean
 from tablecraft.session import read_table, scratch_dir
+from tablecraft.sinks.archive import search_archive, write_archive
 
 log = logging.getLogger(__name__)
 
@@ -165,3 +167,21 @@ WITH r AS (SELECT datetime_full AS reading_time, avg(temperature) AS temperature
 SELECT t.vendorID, t.lpepPickupDatetime, t.puLocationId, t.totalAmount, r.reading_time, r.temperature
 FROM trips t ASOF LEFT JOIN r ON t.lpepPickupDatetime >= r.reading_time
 """
+
+
+def weather_box_search(
+    spark: SparkSession, base: str, latitude: tuple | None = (40.53, 40.88), longitude: tuple | None = (-74.09, -73.72),
+    period: tuple | None = (dt.datetime(2024, 2, 1), dt.datetime(2024, 3, 1)), files: int = 64,
+) -> DataFrame:
+    """Readings of an area and a period (its end excluded), from an archive that both narrow; None limits nothing."""
+    archive = scratch_dir(spark, "weather-archive")
+    write_archive(read_table(spark, base, "weather"), archive, ["latitude", "longitude", "datetime"], files)
+    area = {c: r for c, r in (("latitude", latitude), ("longitude", longitude)) if r}
+    found = search_archive(spark, archive, area, {"datetime": period} if period else None)
+    return found.select("usaf", "wban", "datetime", "latitude", "longitude", "temperature")
+
+
+WEATHER_BOX_SEARCH_SQL = """
+SELECT usaf, wban, datetime, latitude, longitude, temperature FROM weather
+WHERE latitude BETWEEN 40.53 AND 40.88 AND longitude BETWEEN -74.09 AND -73.72 AND datetime >= '2024-02-01' AND datetime < '2024-03-01'
+"""

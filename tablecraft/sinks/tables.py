@@ -30,6 +30,16 @@ def save_managed_table(
     return df.sparkSession.table(name)
 
 
+def save_bucketed_table(df: DataFrame, name: str, key: str, buckets: int) -> DataFrame:
+    """Create or replace a table whose rows are dealt into ``buckets`` by a hash of ``key`` and sorted by it; read it back.
+
+    Tables bucketed alike join on the key without a shuffle. Each bucket is one file: choose as many as
+    keep a file within a few hundred megabytes.
+    """
+    df.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key).sortBy(key).mode("overwrite").saveAsTable(name)
+    return df.sparkSession.table(name)
+
+
 def create_database(spark: SparkSession, db: str, comment: str | None = None,
                     properties: dict[str, str] | None = None, location: str | None = None) -> None:
     sql = f"CREATE DATABASE IF NOT EXISTS {_quote(db)}"

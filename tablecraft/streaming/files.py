@@ -29,9 +29,10 @@ MAX_FILE_AGE = "36500d"
 
 
 def json_file_stream(spark: SparkSession, folder: str, schema: str = DEVICE_SCHEMA,
-                     files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE) -> DataFrame:
+                     files_per_batch: int = 1, max_file_age: str = MAX_FILE_AGE, **options: str) -> DataFrame:
     return (
         spark.readStream.schema(schema)
+        .options(**options)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", "false")
         .option("maxFileAge", max_file_age)
