@@ -64,6 +64,8 @@ def histogram(df: DataFrame, column: str, buckets: int = 15) -> DataFrame:
         n = buckets
         width = (hi - lo) / n
         b = F.least(F.floor((x - F.lit(lo)) / F.lit(width)).cast("int") + 1, F.lit(n))
+        # the division may round across an edge, so the edges as returned decide
+        b = F.when(x < F.lit(lo) + (b - 1) * F.lit(width), b - 1).when((x >= F.lit(lo) + b * F.lit(width)) & (b < n), b + 1).otherwise(b)
     counts = df.where(x.isNotNull()).groupBy(b.alias("bucket")).agg(F.count("*").alias("count"))
     frame = spark.range(1, n + 1).select(F.col("id").cast("int").alias("bucket"))
     upper = F.lit(lo) + F.col("bucket") * F.lit(width) if n > 1 else F.lit(hi)

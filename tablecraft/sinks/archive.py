@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,7 +25,7 @@ def curve_place(df: DataFrame, columns: list[str], bits: int = BITS) -> Column:
     cuts = df.agg(*[F.percentile_approx(order[c], shares, 10 * ranges).alias(f"c{i}") for i, c in enumerate(columns)]).first()
     place = F.lit(0).cast("long")
     for i, c in enumerate(columns):
-        number = reduce(lambda a, b: a + b, [F.when(order[c] >= cut, 1).otherwise(0) for cut in sorted(set(cuts[i] or []))], F.lit(0))
+        number = reduce(lambda a, b: a + b, [F.when(order[c] >= cut, times).otherwise(0) for cut, times in Counter(cuts[i] or []).items()], F.lit(0))
         number = number.cast("long")
         for bit in range(bits):
             place = place.bitwiseOR(F.shiftleft(F.shiftright(number, bit).bitwiseAND(F.lit(1).cast("long")), bit * len(columns) + i))
@@ -34,10 +35,20 @@ def curve_place(df: DataFrame, columns: list[str], bits: int = BITS) -> Column:
 def write_archive(df: DataFrame, path: str, columns: list[str], files: int) -> None:
     """Write ``df`` in about ``files`` Parquet files along a curve through ``columns``, and beside them what each file spans.
 
-    ``path/rows`` holds the rows and ``path/spans`` the least and greatest value of each column per file.
+    ``path/rows`` holds the rows and ``path/spans`` the least and greatest value of each column per file. A file holds
+    whole cells, pieces of the curve that are narrow in every column; a cell with more rows than
+    a file's share is dealt over several files.
     """
-    placed = df.withColumn("_place", curve_place(df, columns))
-    placed.repartitionByRange(files, "_place", *columns).sortWithinPartitions("_place").drop("_place").write.parquet(f"{path}/rows")
+    cells = max(files - 1, 1).bit_length()
+    bits = max(BITS, -(-cells // len(columns)))
+    place = curve_place(df, columns, bits)
+    placed = df.withColumn("_place", place).withColumn("_cell", F.shiftright("_place", bits * len(columns) - cells))
+    sizes = placed.groupBy("_cell").count()  # at most twice as many rows as files
+    share = F.lit(max(1, (sizes.agg(F.sum("count")).first()[0] or 0) // files))
+    sizes = sizes.select(F.col("_cell"), F.ceil(F.col("count") / share).alias("_parts"))
+    spread = placed.join(F.broadcast(sizes), "_cell").withColumn("_part", F.pmod(F.xxhash64(*df.columns), F.col("_parts")))
+    laid = spread.repartitionByRange(files, "_cell", "_part").sortWithinPartitions("_place").select(*df.columns)
+    laid.write.parquet(f"{path}/rows")
     ends = [f(c).alias(f"{name}_{c}") for c in columns for name, f in (("least", F.min), ("most", F.max))]
     rows = df.sparkSession.read.parquet(f"{path}/rows")
     rows.groupBy(F.col("_metadata.file_path").alias("file")).agg(*ends).coalesce(1).write.parquet(f"{path}/spans")
