@@ -38,7 +38,7 @@ def date_part_features(df: DataFrame, ts: str, country_code: str = "US") -> Data
 def convert_time_zones(df: DataFrame, ts: str, keep: list[str], zones=DEFAULT_ZONES) -> DataFrame:
     """One row per input row and zone: the UTC instant as local wall time, and epoch ms."""
     zone_list = F.array(*[F.lit(z) for z in zones])
-    exploded = df.select(*keep, F.explode(zone_list).alias("zone"))
+    exploded = df.select(*dict.fromkeys([*keep, ts]), F.explode(zone_list).alias("zone"))
     return exploded.select(
         *keep,
         "zone",

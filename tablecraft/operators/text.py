@@ -10,12 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tablecraft.functions.columns import WHITESPACE_CLASS
+from tablecraft.operators.forum import LANGUAGES
 
-# Default term list for article ranking: programming language names.
-DEFAULT_TERMS = [
-    "JavaScript", "Java", "PHP", "Python", "C#", "C++", "Ruby", "CSS",
-    "Objective-C", "Perl", "Scala", "Haskell", "MATLAB", "Clojure", "Groovy",
-]
+#: Terms that articles are ranked by unless others are given.
+DEFAULT_TERMS = LANGUAGES
 
 
 def split_paths(paths: str) -> list[str]:
@@ -108,14 +106,17 @@ def rank_terms(articles: DataFrame, terms: list[str] = DEFAULT_TERMS, keep_zero:
     return joined.select("term", "documents", rank.alias("rank"))
 
 
+def term_titles(articles: DataFrame, terms: list[str] = DEFAULT_TERMS) -> DataFrame:
+    """Each pair of a term and the title of an article containing it, once; for any number of articles."""
+    return _term_hits(articles, terms).select("term", "title").distinct()
+
+
 def inverted_index(articles: DataFrame, terms: list[str] = DEFAULT_TERMS) -> DataFrame:
     """Term -> sorted distinct titles of the articles containing it.
 
-    (term, title) pairs are de-duplicated by a shuffle on both columns before
-    grouping, so a hot term's titles are first spread over many tasks.
+    A term's titles are one value; where they may exceed a task's memory, take :func:`term_titles`.
     """
-    pairs = _term_hits(articles, terms).distinct()
-    return pairs.groupBy("term").agg(F.array_sort(F.collect_list("title")).alias("titles"))
+    return term_titles(articles, terms).groupBy("term").agg(F.array_sort(F.collect_list("title")).alias("titles"))
 
 
 def rank_terms_from_index(articles: DataFrame, terms: list[str] = DEFAULT_TERMS) -> DataFrame:

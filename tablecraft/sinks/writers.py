@@ -36,7 +36,10 @@ def write_csv_partitioned(
     mode: str = "append",
     options: dict[str, str] | None = None,
 ) -> None:
-    """UTF-8 CSV with header, one folder per value of ``partition_col``."""
+    """UTF-8 CSV with header, one folder per value of ``partition_col``.
+
+    One task writes all rows of a value unless ``files_per_partition`` is higher: raise it where a value may hold many.
+    """
     opts = dict(CSV_WRITE_DEFAULTS, **(options or {}))
     laid = bounded_files_layout(df, [partition_col], files_per_partition)
     laid.write.partitionBy(partition_col).options(**opts).mode(mode).csv(path)
@@ -64,7 +67,7 @@ def layout_for_write(
     """Write partitioned Parquet choosing how rows map to files.
 
     ``columns``: one task per value (``files_per_partition`` > 1 spreads a
-    value over that many tasks); ``range``: range-partitioned on the
+    value over that many tasks, as large tables with a frequent value need); ``range``: range-partitioned on the
     columns, so files hold contiguous value ranges.
     """
     if strategy == "range":
@@ -99,13 +102,20 @@ def append_to_partitions(df: DataFrame, path: str, partition_cols: list[str]) ->
 
 
 def write_ancient_datetimes(df: DataFrame, path: str) -> None:
-    """Write dates before 1582-10-15 and timestamps before 1900 without calendar rebasing."""
-    (
-        df.write.mode("overwrite")
-        .option("datetimeRebaseMode", "CORRECTED")
-        .option("int96RebaseMode", "CORRECTED")
-        .parquet(path)
-    )
+    """Write dates before 1582-10-15 and timestamps before 1900 without calendar rebasing.
+
+    Only the session can say so for a write; its settings are as before afterwards.
+    """
+    conf = df.sparkSession.conf
+    names = [f"spark.sql.parquet.{kind}RebaseModeInWrite" for kind in ("datetime", "int96")]
+    before = [conf.get(n) for n in names]
+    try:
+        for n in names:
+            conf.set(n, "CORRECTED")
+        df.write.mode("overwrite").parquet(path)
+    finally:
+        for n, value in zip(names, before):
+            conf.set(n, value)
 
 
 def read_ancient_datetimes(spark: SparkSession, path: str) -> DataFrame:
