@@ -205,15 +205,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     Adds ``n_shingles``, ``component_id`` (the smallest id that links lead to) and ``kept`` (whether
     that is the row's own) to the columns ``keep``, by default the id. Similarity is that of the sets
     of ``shingle_words``-word shingles. Documents without words are linked with nothing. A row
-    without an id is in no group and is kept; rows with the same id are one document.
+    without an id is in no group and is kept; rows with the same id are one document. Input columns of the new names are replaced.
 
     Equal sets are one node from the start. Tables then name candidates, whose groups are compared
     exactly; a group of more than ``BLOCK_SHINGLES`` shingles is dealt into blocks, and every two
     blocks meet in a task of their own, which returns fewer links than it has documents.
     """
     checkpoint_dir(docs.sparkSession)
-    kept = ["doc_id"] if keep is None else keep
-    sketches = derive(docs, ["text"], "n_shingles bigint, digest binary, hashes array<bigint>", _sketches(shingle_words), kept).checkpoint()
+    kept = [c for c in (["doc_id"] if keep is None else keep) if c not in ("n_shingles", "component_id", "kept")]
+    apart = docs.select("doc_id", "text", F.struct(*[F.col(f"`{c}`") for c in kept]).alias("row"))  # so that no name clashes below
+    sketches = derive(apart, ["text"], "n_shingles bigint, digest binary, hashes array<bigint>", _sketches(shingle_words), ["doc_id", "row"]).checkpoint()
     sets = sketches.where("digest is not null and doc_id is not null").groupBy("digest").agg(F.min("doc_id").cast("long").alias("id"), F.first("n_shingles").alias("n"), F.first("hashes").alias("hashes")).checkpoint()
 
     # a few tables give most copies the same head, which stands for them in the others: a large
@@ -243,7 +244,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
 
     named = sets.select("digest", "id").join(found, "id", "left").select("digest", F.coalesce("component", "id").alias("component_id"))
     out = sketches.join(named, "digest", "left").withColumn("component_id", F.when(F.col("doc_id").isNotNull(), F.coalesce("component_id", "doc_id")))
-    return out.select(*[F.col(f"`{c}`") for c in kept], "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
+    return out.select(*[F.col(f"row.`{c}`") for c in kept], "n_shingles", "component_id", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept"))
 
 
 def document_groups(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from dataclasses import dataclass, field
 from html import unescape
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,11 @@ VOID = set("area base basefont bgsound br col embed hr img input link meta param
 RAW = {"script", "style", "textarea", "title", "xmp", "iframe", "noembed", "noframes"}
 #: What may stand in the head of a page. Anything else ends it.
 HEAD_CONTENT = set("base basefont bgsound head link meta noframes noscript script style template title".split())
-INVISIBLE = set("head title script style template noscript iframe noembed noframes datalist object audio video canvas svg select".split())
+INVISIBLE = set("head title script style template noscript iframe noembed noframes datalist object audio video canvas".split())
+#: Elements that show some of their content only.
+PARTLY_VISIBLE = {"svg", "select"}
+#: Elements whose end tags reach over tables.
+CLOSED = INVISIBLE | PARTLY_VISIBLE
 BLOCK = set("address article aside blockquote body center dd details dialog div dl dt fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre section summary table ul".split())
 #: Blocks with an empty line before and after them.
 SPACED = set("p h1 h2 h3 h4 h5 h6 ul ol dl table pre blockquote figure hr".split())
@@ -37,7 +43,8 @@ DEEPEST = 150
 MARKUP = re.compile(r"<(?:!--.*?(?:--!?>|\Z)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|(/?)([a-zA-Z][^\s/>]*)([^>]*)>|[!?/][^>]*>)", re.S)
 #: A name, and the value in double, single or no quotes. A quote that is never closed reaches to the end.
 ATTRIBUTE = re.compile(r"([^\s/>][^\s/>=]*)(?:\s*=\s*(?:\"([^\"]*)(?:\"|\Z)|'([^']*)(?:'|\Z)|([^\s>\"'][^\s>]*)))?")
-HIDING_STYLE = re.compile(r"(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))", re.I)
+NOT_DISPLAYED = re.compile(r"(?<![\w-])display\s*:\s*none", re.I)
+VISIBILITY = re.compile(r"(?<![\w-])visibility\s*:\s*(visible|hidden|collapse)", re.I)
 NUMBER = re.compile(r"\s*([0-9]{1,9})")
 SPACE = re.compile(r"[ \t\n\r\f]+")
 
@@ -93,19 +100,23 @@ def build_tree(html: str) -> Element:
                     add(row := Element("tr"))
                     open_.append(row)
                 return True
-            if open_[i].tag in INVISIBLE and open_[i].tag != "select":
+            if open_[i].tag in CLOSED and open_[i].tag != "select":
                 return False
         return False
 
-    while m := MARKUP.search(html, at):
+    last = html.rfind(">") + 1  # beyond it no tag ends, and looking for one from each < would take long
+    open_comment = html.find("<!--", last)
+    while m := MARKUP.search(html, at, last):
         text(m.start())
         at = m.end()
+        if m[0].startswith("<!--") and not m[0].endswith(("-->", "--!>")):
+            return root  # a comment that nothing ends
         name = m[2] or m[5]
         if not name:
             continue
         tag, attributes = name.lower(), m[3] or m[6] or ""
         if m[1] or m[4]:
-            close({tag}, set() if tag == "table" or tag in INVISIBLE else {"table"})
+            close({tag}, set() if tag == "table" or tag in CLOSED else {"table"})
             continue
         if tag == "html":
             continue
@@ -126,7 +137,7 @@ def build_tree(html: str) -> Element:
             at = html.find(">", stop) + 1 or len(html)
         elif tag not in VOID and not attributes.endswith("/"):
             open_.append(element)
-    text(len(html))
+    text(len(html) if open_comment < 0 else max(open_comment, at))
     return root
 
 
@@ -178,22 +189,57 @@ class Layout:
 
 
 def _visible(element: Element) -> bool:
-    return element.tag not in INVISIBLE and "hidden" not in element.attributes and not HIDING_STYLE.search(element.attributes.get("style", ""))
+    """Whether an element is shown where its surroundings are."""
+    return element.tag not in INVISIBLE and "hidden" not in element.attributes and not NOT_DISPLAYED.search(element.attributes.get("style", ""))
+
+
+def _shown(element: Element, visible: bool = True) -> Element:
+    """The element without what ``visibility`` hides, which parts of its content may lift again."""
+    if style := VISIBILITY.search(element.attributes.get("style", "")):
+        visible = style[1].lower() == "visible"
+    children = [_shown(c, visible) if isinstance(c, Element) else c for c in element.children if visible or isinstance(c, Element)]
+    return Element(element.tag, element.attributes, children)
+
+
+def _all(element: Element, tags: set[str]) -> list[Element]:
+    """The outermost visible elements with one of ``tags`` within ``element``, in order."""
+    found = []
+    for child in element.children:
+        if isinstance(child, Element) and _visible(child):
+            found += [child] if child.tag in tags else _all(child, tags)
+    return found
+
+
+def _part_shown(element: Element) -> list[Element]:
+    """What a drawing or a choice shows: labels, and the chosen options, or the first if none is."""
+    if element.tag == "svg":
+        return _all(element, {"text", "foreignobject"})
+    options = _all(element, {"option"})
+    chosen = [o for o in options if "selected" in o.attributes]
+    return options if "multiple" in element.attributes else chosen[-1:] or options[:1]
 
 
 def _number(element: Element, attribute: str) -> int:
     return int(m[1]) if (m := NUMBER.match(element.attributes.get(attribute, ""))) else 1
 
 
-def _rows(part: Element, out: Layout) -> list[list[tuple[list[str], int]]]:
-    """Lines and width in columns of each cell. What stands outside of cells goes to ``out``, as browsers show it before the table."""
+@dataclass
+class Cell:
+    lines: list[str]
+    columns: int
+    rows: int
+    at: int = 0
+
+
+def _rows(part: Element, out: Layout) -> list[list[Cell]]:
+    """The cells of each row. What stands outside of cells goes to ``out``, as browsers show it before the table."""
     rows = [[]] if part.tag == "tr" else []
     for child in part.children:
         if isinstance(child, str):
             out.inline(child)
         elif part.tag == "tr" and child.tag in ("td", "th"):
             if _visible(child):
-                rows[0].append((_lines(child), min(_number(child, "colspan"), 1000)))
+                rows[0].append(Cell(_lines(child), max(1, min(_number(child, "colspan"), 1000)), _number(child, "rowspan") or 65_534))
         elif part.tag != "tr" and child.tag in ("tr", "colgroup", *SECTIONS):
             if _visible(child):
                 out.block(False)
@@ -210,22 +256,37 @@ def _rows(part: Element, out: Layout) -> list[list[tuple[list[str], int]]]:
     return rows
 
 
+def _place(rows: list[list[Cell]]) -> None:
+    """Give each cell its first column, past cells of earlier rows that reach down."""
+    above: list[tuple[int, int, int]] = []  # first column, column after the last, row after the last
+    for number, row in enumerate(rows):
+        above = sorted(a for a in above if a[2] > number)
+        at = k = 0
+        for cell in row:
+            while k < len(above) and above[k][0] <= at:
+                at, k = max(at, above[k][1]), k + 1
+            cell.at = at
+            at += cell.columns
+        above += [(c.at, c.at + c.columns, number + c.rows) for c in row if c.rows > 1]
+
+
 def _table(table: Element, out: Layout) -> None:
+    """Rows with aligned columns; a column without a cell of its own takes no room."""
     rows, widths = _rows(table, out), {}
     out.block(False)
+    _place(rows)
     for row in rows:
-        at = 0
-        for lines, span in row:
-            if span <= 1:
-                widths[at] = max(widths.get(at, 0), max(map(len, lines), default=0))
-            at += max(span, 1)
+        for cell in row:
+            if cell.columns == 1:
+                widths[cell.at] = max(widths.get(cell.at, 0), max(map(len, cell.lines), default=0))
+    columns = sorted(widths)
+    starts = [0, *accumulate(widths[c] + 2 for c in columns)]
     for row in rows:
-        for i in range(max((len(lines) for lines, _ in row), default=0)):
-            line, at, end = "", 0, 0
-            for lines, span in row:
-                line = line.ljust(end) + (lines[i] if i < len(lines) else "")
-                end += sum(widths.get(k, 0) + 2 for k in range(at, at + max(span, 1)))
-                end, at = max(end, len(line) + 2), at + max(span, 1)
+        for i in range(max((len(c.lines) for c in row), default=0)):
+            line = ""
+            for cell in row:
+                start = starts[bisect_left(columns, cell.at)]
+                line = line.ljust(max(start, len(line) + 2 if line else 0)) + (cell.lines[i] if i < len(cell.lines) else "")
             out.add_lines([line.rstrip()])
 
 
@@ -242,6 +303,11 @@ def _render(element: Element, out: Layout, pre: bool) -> None:
                 out.block(spaced)
             if child.tag == "table":
                 _table(child, out)
+            elif child.tag in PARTLY_VISIBLE:
+                for part in _part_shown(child):
+                    out.inline(" ")
+                    _render(part, out, False)
+                out.inline(" ")
             elif child.tag == "li":
                 mark = f"{number}. " if element.tag == "ol" else "- "
                 number += 1
@@ -264,7 +330,7 @@ def _lines(element: Element) -> list[str]:
 
 def render_text(html: str | None) -> str:
     """All visible text of a page, laid out; null or empty pages have none."""
-    return "\n".join(_lines(build_tree(html))).strip("\n") if html else ""
+    return "\n".join(_lines(_shown(build_tree(html)))).strip("\n") if html else ""
 
 
 def render_pages(pages: DataFrame, html: str = "html", keep: list[str] | None = None) -> DataFrame:
