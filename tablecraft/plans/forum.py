@@ -7,7 +7,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablecraft.operators import forum, intkmeans
+from tablecraft.operators import expertise, forum, intkmeans
 from tablecraft.operators.sliced_join import join_in_slices
 from tablecraft.session import read_table
 
@@ -221,3 +221,27 @@ POST_AUTHORS_SQL = """
 SELECT p.Id AS post_id, p.OwnerUserId AS owner_user_id, u.DisplayName AS display_name, u.Reputation AS reputation
 FROM posts p LEFT JOIN forum_users u ON u.Id = p.OwnerUserId
 """
+
+
+def suggest_answerers(spark: SparkSession, base: str) -> DataFrame:
+    """The three users most likely to know the answer to each open question that has none."""
+    return expertise.suggest_answerers(_posts(spark, base), read_table(spark, base, "forum_users"), 3)
+
+
+SUGGEST_ANSWERERS_SQL = """
+WITH t AS (SELECT DISTINCT Id, unnest(regexp_extract_all(Tags, '<([^>]+)>', 1)) AS tag FROM posts WHERE PostTypeId = 1),
+s AS (SELECT a.OwnerUserId AS user_id, tag, count(*) AS standing
+      FROM posts q JOIN posts a ON a.Id = q.AcceptedAnswerId AND a.ParentId = q.Id AND a.PostTypeId = 2 JOIN t ON t.Id = q.Id
+      WHERE q.PostTypeId = 1 AND a.OwnerUserId IN (SELECT Id FROM forum_users) GROUP BY 1, 2),
+r AS (SELECT q.Id AS question_id, s.user_id, sum(standing) AS score
+      FROM posts q JOIN t ON t.Id = q.Id JOIN s USING (tag)
+      WHERE q.PostTypeId = 1 AND q.ClosedDate IS NULL AND NOT EXISTS (SELECT 1 FROM posts a WHERE a.PostTypeId = 2 AND a.ParentId = q.Id)
+        AND s.user_id IS DISTINCT FROM q.OwnerUserId GROUP BY 1, 2)
+SELECT question_id, row_number() OVER (PARTITION BY question_id ORDER BY score DESC, user_id) AS rank, user_id, CAST(score AS BIGINT) AS score
+FROM r QUALIFY rank <= 3
+"""
+
+
+def forum_authority(spark: SparkSession, base: str, rounds: int = 20, damping: float = 0.85) -> DataFrame:
+    """How much each user's answers are sought, those by sought users' own standing included."""
+    return expertise.authority(_posts(spark, base), rounds, damping)

@@ -9,20 +9,20 @@ import pytest
 from oracle import compare, duck
 from pyspark.sql import functions as F
 
-from tablecraft.operators import active_users, revenue
+from tablecraft.operators import active_users, expertise, revenue
 from tablecraft.operators.changes import table_changes
 from tablecraft.operators.ranges import join_valid_at
 from tablecraft.operators.sliced_join import join_in_slices, slice_count
 from tablecraft.plans import customers, forum, trips, warehouse
 from tablecraft.session import scratch_dir
 from tablecraft.sinks import archive, tables
-from tablecraft.streaming import events
+from tablecraft.streaming import events, outages
 
 DAY = dt.date(2025, 1, 1)
 
 
 @pytest.mark.parametrize("name, job", [
-    ("WEATHER_BOX_SEARCH_SQL", trips.weather_box_search), ("POST_AUTHORS_SQL", forum.post_authors),
+    ("WEATHER_BOX_SEARCH_SQL", trips.weather_box_search), ("POST_AUTHORS_SQL", forum.post_authors), ("SUGGEST_ANSWERERS_SQL", forum.suggest_answerers),
     ("REVENUE_SUBTOTALS_SQL", warehouse.revenue_subtotals), ("REVENUE_BY_PRIORITY_SQL", warehouse.revenue_by_priority),
 ])
 def test_jobs_equal_their_sql(spark, data_dir, name, job):
@@ -158,3 +158,32 @@ def test_long_visit_parts_hold_shorter_ones(spark):
     at = lambda s: dt.datetime(2024, 1, 1) + dt.timedelta(seconds=s)
     parts = spark.createDataFrame([(1, at(0), at(100), 5), (1, at(10), at(12), 2), (1, at(105), at(105), 1), (1, at(116), at(116), 1)], "u int, started_at timestamp_ntz, ended_at timestamp_ntz, events long")
     assert {tuple(r) for r in events.merge_visits(parts, ["u"], 10).collect()} == {(1, at(0), at(105), 8), (1, at(116), at(116), 1)}
+
+
+def test_authority_equals_plain_rounds(spark):
+    rng = random.Random(8)
+    posts = [(i, 1, None, rng.choice([None, *range(6)])) for i in range(30)] + [(100 + i, 2, rng.randrange(35), rng.choice([None, *range(9)])) for i in range(90)]
+    asker = {i: who for i, kind, _, who in posts if kind == 1}
+    links = [(asker[parent], who) for _, kind, parent, who in posts if kind == 2 and None not in (asker.get(parent), who) and asker[parent] != who]
+    users = {u for link in links for u in link}
+    now = dict.fromkeys(users, 1 / len(users))
+    for _ in range(5):
+        new = dict.fromkeys(users, 0.15 / len(users))
+        for u in users:
+            to = [b for a, b in links if a == u] or list(users)
+            for b in to:
+                new[b] += 0.85 * now[u] / len(to)
+        now = new
+    frame = spark.createDataFrame(posts, "Id long, PostTypeId int, ParentId long, OwnerUserId long")
+    found = dict(map(tuple, expertise.authority(frame, rounds=5).collect()))
+    assert found == pytest.approx(now) and sum(found.values()) == pytest.approx(1)
+    assert expertise.authority(frame.where("false")).count() == 0
+
+
+def test_uptime_of_each_day(spark):
+    ms = lambda day, hour: int(dt.datetime(2024, 1, day, hour, tzinfo=dt.timezone.utc).timestamp() * 1000)
+    at = lambda day, hour: dt.datetime(2024, 1, day, hour)
+    devices = spark.createDataFrame([("a", ms(1, 5), ms(2, 0)), ("a", ms(2, 0), ms(3, 0)), ("b", ms(3, 1), ms(3, 1)), (None, ms(3, 1), ms(3, 12))], "device string, first long, last long")
+    found = spark.createDataFrame([("a", at(1, 6), at(1, 12)), ("a", at(1, 18), at(3, 6)), ("b", at(3, 6), None)], "device string, started_at timestamp_ntz, ended_at timestamp_ntz")
+    day = lambda n: dt.date(2024, 1, n)
+    assert {tuple(r) for r in outages.daily_uptime(found, devices).collect()} == {("a", day(1), 0.5), ("a", day(2), 0.0), ("a", day(3), 0.75), ("b", day(3), 0.75)}
