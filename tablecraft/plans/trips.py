@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tablecraft.operators import datetimes, regression, stats, trips
+from tablecraft.operators import datetimes, demand, regression, stats, trips
 from tablecraft.operators.upkeep import clean_column_names as _clean
 from tablecraft.session import read_table, scratch_dir
 from tablecraft.sinks.archive import search_archive, write_archive
@@ -185,3 +185,22 @@ WEATHER_BOX_SEARCH_SQL = """
 SELECT usaf, wban, datetime, latitude, longitude, temperature FROM weather
 WHERE latitude BETWEEN 40.53 AND 40.88 AND longitude BETWEEN -74.09 AND -73.72 AND datetime >= '2024-02-01' AND datetime < '2024-03-01'
 """
+
+
+def trip_demand_forecast(spark: SparkSession, base: str, model_path: str | None = None) -> DataFrame:
+    """Trips per pick-up zone and hour of the last week of March 2024, forecast from the twelve weeks before.
+
+    The fitted model and the errors of the forecast and of repeating the week before are saved at ``model_path``, by
+    default in a new folder below the checkpoint folder.
+    """
+    path, week = model_path or scratch_dir(spark, "trip-demand"), dt.datetime(2024, 3, 25)
+    counts = demand.hourly_counts(read_table(spark, base, "trips"), "puLocationId", "lpepPickupDatetime").persist()
+    demand.fit_demand(counts, "puLocationId", week - dt.timedelta(weeks=12), 12).write.parquet(f"{path}/model")
+    compared = demand.compare_demand(spark.read.parquet(f"{path}/model"), counts, "puLocationId", week)
+    compared.write.parquet(f"{path}/week")
+    counts.unpersist()
+    compared = spark.read.parquet(f"{path}/week")
+    errors = demand.forecast_error(compared)
+    spark.createDataFrame([errors], "forecast_error double, week_before_error double").write.json(f"{path}/errors")
+    log.info("squared error of the forecast %s, of the week before %s", *errors)
+    return compared.select("puLocationId", "hour", "trips", "forecast")

@@ -187,3 +187,16 @@ def test_uptime_of_each_day(spark):
     found = spark.createDataFrame([("a", at(1, 6), at(1, 12)), ("a", at(1, 18), at(3, 6)), ("b", at(3, 6), None)], "device string, started_at timestamp_ntz, ended_at timestamp_ntz")
     day = lambda n: dt.date(2024, 1, n)
     assert {tuple(r) for r in outages.daily_uptime(found, devices).collect()} == {("a", day(1), 0.5), ("a", day(2), 0.0), ("a", day(3), 0.75), ("b", day(3), 0.75)}
+
+
+def test_demand_forecast_keeps_its_laws(spark, data_dir):
+    path = scratch_dir(spark, "demand")
+    found = trips.trip_demand_forecast(spark, data_dir, path)
+    rows = spark.read.parquet(f"{data_dir}/trips.parquet").distinct()
+    learnt = rows.where("lpepPickupDatetime >= '2024-01-01' and lpepPickupDatetime < '2024-03-25'")
+    zones, mean = learnt.select("puLocationId").distinct().count(), learnt.count() / 12
+    total = found.agg(F.count("*").alias("n"), F.sum("forecast").alias("f"), F.min("forecast").alias("least"), F.sum("trips").alias("t")).first()
+    known = rows.where("lpepPickupDatetime >= '2024-03-25' and lpepPickupDatetime < '2024-04-01'").join(learnt.select("puLocationId").distinct(), "puLocationId")
+    assert total["n"] == zones * 168 and total["f"] == pytest.approx(mean) and total["least"] >= 0 and total["t"] == known.count()
+    errors = spark.read.json(f"{path}/errors").first()
+    assert errors["forecast_error"] < errors["week_before_error"]
