@@ -201,15 +201,15 @@ def skew_join_null_keys(fact: DataFrame, dim: DataFrame, key: str, dim_columns:
 def full_salting_revenue(orders: DataFrame, products: DataFrame, spread: int = DEFAULT_SPREAD) -> DataFrame:
     """Matched order rows and revenue per product, with the rows of every product spread over ``spread`` groups.
 
-    No hot product needs to be found first; the price is a catalogue of ``spread`` times the size.
-    Each group is summed on its own before the groups of a product meet.
+    No hot product needs to be found first. A product is copied to those of its groups that hold orders, so there
+    are never more copies than order rows. Each group is summed on its own before the groups of a product meet.
     """
     salt = F.pmod(F.xxhash64("order_id", "seller_id", "date", "num_pieces_sold"), F.lit(spread))
     fact = orders.where(F.col("product_id").isNotNull()).select(
         "product_id", salt.alias("salt"), numeric_text("num_pieces_sold").alias("pieces")
     )
-    copies = F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(spread - 1).cast("bigint")))
-    dim = products.select("product_id", numeric_text("price").alias("price"), copies.alias("salt"))
+    filled = fact.select("product_id", "salt").distinct()
+    dim = products.select("product_id", numeric_text("price").alias("price")).join(filled, "product_id")
     groups = fact.join(dim, ["product_id", "salt"]).groupBy("product_id", "salt").agg(
         F.count("*").alias("order_rows"), F.sum(F.col("price") * F.col("pieces")).alias("revenue")
     )

@@ -116,3 +116,10 @@ def test_append_keeps_what_is_there(spark):
     assert sorted(map(tuple, found.collect())) == [(1, "a", 1.0), (2, "b", 2.0), (2, "b", 9.0), (3, "c", 3.0)]
     with pytest.raises(ValueError):
         writers.append_to_partitions(batch.drop("v"), path, ["k"])
+
+
+def test_products_are_copied_only_to_groups_that_hold_orders(spark):
+    orders = spark.createDataFrame([(str(i), "p", "s", "d", "2") for i in range(5)], "order_id string, product_id string, seller_id string, date string, num_pieces_sold string")
+    products = spark.createDataFrame([("p", "1.5"), ("unsold", "9")], "product_id string, price string")
+    # No machine could hold that many copies of each product.
+    assert [tuple(r) for r in skew.full_salting_revenue(orders, products, 10**12).collect()] == [("p", 5, 15.0)]
