@@ -18,21 +18,39 @@ def tag_standing(posts: DataFrame) -> DataFrame:
     return known.join(question_tags(posts), "Id").groupBy("user_id", "tag").agg(F.count("*").alias("standing"))
 
 
+def contenders(tag_sets: DataFrame, standing: DataFrame, n: int) -> DataFrame:
+    """(tags, user_id) of all who can be among the ``n`` best of a set of tags, and few others.
+
+    The n-th best standing in any tag of a set is a bar that n users reach. Whoever reaches it too, by the sum over the
+    set, has at least the bar divided by the number of tags in one of them.
+    """
+    place = F.row_number().over(Window.partitionBy("tag").orderBy(F.desc("standing"), "user_id"))
+    nth = standing.withColumn("place", place).where(F.col("place") <= n).groupBy("tag").agg(
+        F.when(F.count("*") == n, F.min("standing")).otherwise(0).alias("nth")
+    )
+    barred = tag_sets.select("tags", F.explode("tags").alias("tag")).join(nth, "tag")
+    sets = barred.withColumn("least", F.ceil(F.max("nth").over(Window.partitionBy("tags")) / F.size("tags")))
+    # The lowest bar of a tag leaves out most of its users before they meet the sets.
+    strong = standing.join(sets.groupBy("tag").agg(F.min("least").alias("lowest")), "tag").where("standing >= lowest")
+    return sets.join(strong.select("tag", "user_id", "standing"), "tag").where("standing >= least").select("tags", "user_id").distinct()
+
+
 def suggest_answerers(posts: DataFrame, users: DataFrame, k: int = 3) -> DataFrame:
     """For each open question without an answer, the ``k`` users with the highest standing in its tags.
 
     Returns question_id, rank (from 1, ties to the smaller id), user_id and score, the sum of the standings. Only
     users of the table ``users`` count, and never the asker. Questions with the same tags share
-    one ranking, so the users of a popular tag are summed once for each set of tags, not for each question.
+    one ranking, and only the users who can be in it are summed.
     """
     answered = answers(posts).select(F.col("ParentId").alias("question_id"))
     open_ = questions(posts).where("ClosedDate is null").select(
         F.col("Id").alias("question_id"), F.col("OwnerUserId").alias("asker"), F.array_sort(F.array_distinct(tag_array("Tags"))).alias("tags")
     ).where("size(tags) > 0").join(answered, "question_id", "left_anti")
     standing = tag_standing(posts).join(users.select(F.col("Id").alias("user_id")), "user_id", "left_semi")
-    scores = open_.select("tags").distinct().select("tags", F.explode("tags").alias("tag")).join(standing, "tag").groupBy("tags", "user_id").agg(F.sum("standing").alias("score"))
+    able = contenders(open_.select("tags").distinct(), standing, k + 1)  # one more, who may be the asker
+    scores = able.select("tags", "user_id", F.explode("tags").alias("tag")).join(standing, ["tag", "user_id"]).groupBy("tags", "user_id").agg(F.sum("standing").alias("score"))
     best = lambda key: F.row_number().over(Window.partitionBy(key).orderBy(F.desc("score"), "user_id"))
-    few = scores.withColumn("rank", best("tags")).where(F.col("rank") <= k + 1).drop("rank")  # one more, who may be the asker
+    few = scores.withColumn("rank", best("tags")).where(F.col("rank") <= k + 1).drop("rank")
     named = open_.join(few, "tags").where("asker is null or asker <> user_id").withColumn("rank", best("question_id"))
     return named.where(F.col("rank") <= k).select("question_id", "rank", "user_id", "score")
 

@@ -200,3 +200,18 @@ def test_demand_forecast_keeps_its_laws(spark, data_dir):
     assert total["n"] == zones * 168 and total["f"] == pytest.approx(mean) and total["least"] >= 0 and total["t"] == known.count()
     errors = spark.read.json(f"{path}/errors").first()
     assert errors["forecast_error"] < errors["week_before_error"]
+
+
+def test_only_likely_answerers_meet_the_sets_of_tags(spark):
+    rng = random.Random(3)
+    known = {(u, t): max(1, 300 // (u + 1) + rng.randint(-1, 1)) for u in range(400) for t in "abcdef" if rng.random() < 0.6}
+    known |= {(u, "rare"): 1 for u in (390, 395)}
+    sets = [list(c) for n in (1, 2, 3) for c in itertools.combinations(["a", "b", "c", "d", "e", "f", "rare"], n)]
+    standing = spark.createDataFrame([(u, t, s) for (u, t), s in known.items()], "user_id int, tag string, standing long")
+    found = {}
+    for tags, user in expertise.contenders(spark.createDataFrame([(s,) for s in sets], "tags array<string>"), standing, 4).collect():
+        found.setdefault(tuple(tags), set()).add(user)
+    for tags in map(tuple, sets):
+        scores = {u: sum(known.get((u, t), 0) for t in tags) for u in range(400)}
+        best = sorted((u for u in scores if scores[u]), key=lambda u: (-scores[u], u))[:4]
+        assert set(best) <= found[tags] and len(found[tags]) < 60
