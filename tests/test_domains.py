@@ -201,3 +201,14 @@ def test_partition_overwrite_keeps_other_partitions(spark):
     writers.overwrite_partitions(df.where("day = DATE'2024-01-02'").withColumn("v", F.lit(-1.0)), path, ["day"])
     got = {r["day"]: r["v"] for r in spark.read.parquet(path).collect()}
     assert got == {dt.date(2024, 1, 1): 1.0, dt.date(2024, 1, 2): -1.0, dt.date(2024, 1, 3): 3.0}
+
+
+def test_small_event_files_share_a_micro_batch(spark):
+    root = tempfile.mkdtemp(prefix="tc-events-")
+    os.makedirs(f"{root}/in")
+    for i in range(150):  # made-up lines that break the contract
+        with open(f"{root}/in/{i}.json", "w") as fh:
+            fh.write('{"asset": 1}\n')
+    streams.contract_quarantine_stream(spark, f"{root}/in", f"{root}/valid", f"{root}/failed", f"{root}/ckpt").awaitTermination()
+    failed = spark.read.parquet(f"{root}/failed")
+    assert failed.count() == 150 and failed.select("batch_id").distinct().count() == 1
