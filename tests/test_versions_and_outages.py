@@ -123,3 +123,11 @@ def test_products_are_copied_only_to_groups_that_hold_orders(spark):
     products = spark.createDataFrame([("p", "1.5"), ("unsold", "9")], "product_id string, price string")
     # No machine could hold that many copies of each product.
     assert [tuple(r) for r in skew.full_salting_revenue(orders, products, 10**12).collect()] == [("p", 5, 15.0)]
+
+
+def test_outages_keep_their_state_in_few_parts(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text('{"device": "d", "status": "error"}\n')  # a made-up reading
+    outages.follow_outages(whole_file_stream(spark, f"{tmp_path}/in"), f"{tmp_path}/table", f"{tmp_path}/ckpt").awaitTermination()
+    assert spark.read.parquet(f"{tmp_path}/table").count() == 1
+    assert sum(name.isdigit() for name in os.listdir(tmp_path / "ckpt" / "state" / "0")) <= 4
