@@ -12,7 +12,7 @@ from oracle import compare
 from tablecraft.functions.columns import numeric_text, strict_date_text
 from tablecraft.operators import contracts, forum, intkmeans, text, upkeep
 from tablecraft.plans import articles, forum as forum_plans, survey, trips, upkeep as upkeep_plans
-from tablecraft.session import local_path, scratch_dir
+from tablecraft.session import local_path, scratch_dir, session_settings
 from tablecraft.sources.readers import load_csv_typed
 from tablecraft.streaming import files as streams
 from tablecraft.streaming.files import append_to_table, json_file_stream, read_stream_table
@@ -192,6 +192,21 @@ def test_stream_sink_restart_is_exactly_once(spark):
     assert streams.read_as_of_batch(spark, table, 1).count() == 4
 
 
+def test_streams_on_local_disks_write_checkpoints_without_processes(spark, tmp_path, monkeypatch):
+    key, seen = "spark.sql.streaming.checkpointFileManagerClass", []
+    monkeypatch.setattr(streams, "_batch_writer", lambda table: lambda batch, i: seen.append(batch.sparkSession.conf.get(key, None)))
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text('{"device": "d1", "status": "ok"}\n')  # A made-up reading.
+    source = streams.json_file_stream(spark, str(tmp_path / "in"))
+    streams.append_to_table(source, str(tmp_path / "table"), str(tmp_path / "ckpt")).awaitTermination()
+    assert len(seen) == 1 and seen[0].endswith(".FileSystemBasedCheckpointFileManager")
+    assert spark.conf.get(key, None) is None
+    chosen = "org.apache.spark.sql.execution.streaming.checkpointing.FileContextBasedCheckpointFileManager"
+    with session_settings(spark, {key: chosen}):
+        streams.append_to_table(source, str(tmp_path / "table"), str(tmp_path / "ckpt2")).awaitTermination()
+    assert seen[1:] == [chosen]
+
+
 def test_partition_overwrite_keeps_other_partitions(spark):
     from tablecraft.sinks import writers
 
