@@ -53,30 +53,37 @@ def cheapest_cuts(cuts: np.ndarray, costs: np.ndarray, length: int = 2048, short
     tokens that save padding, is least, which a monotone queue over the last ``length`` tokens
     knows, or exactly a power of two before. Cuts must be at most ``length`` tokens apart.
     """
-    unpadded: dict[int, list[int]] = {}
+    ends, starts = [cuts[:0]], [cuts[:0]]  # of the sequences that need no padding
     for size in [1 << k for k in range(length.bit_length()) if shortest <= 1 << k <= length]:
         at = np.searchsorted(cuts, cuts - size)  # the cut itself is there for sizes beyond the first token
         hits = np.flatnonzero(cuts[at] == cuts - size)
-        for i, k in zip(hits.tolist(), at[hits].tolist()):
-            unpadded.setdefault(i, []).append(k)
+        ends.append(hits)
+        starts.append(at[hits])
+    ends, starts = np.concatenate(ends), np.concatenate(starts)
+    order = np.argsort(ends, kind="stable")
+    unpadded = zip([*ends[order].tolist(), len(cuts)], [*starts[order].tolist(), 0])
+    end, k = next(unpadded)
     places, best, came_from = cuts.tolist(), [0], [0]
     queue = deque([0])  # cuts with rising cost so far + place
     keys = [0]  # that sum, by cut
+    first = 0  # in the queue
     for i, (place, cost) in enumerate(zip(places[1:], costs[1:].tolist()), 1):
-        while places[queue[0]] < place - length:
+        while places[first] < place - length:
             queue.popleft()
-        start = queue[0]
-        least = keys[start] + length - place
-        if i in unpadded:
-            for k in unpadded[i]:
-                if best[k] < least:
-                    least, start = best[k], k
+            first = queue[0]
+        start, least = first, keys[first] + length - place
+        while end == i:
+            if best[k] < least:
+                least, start = best[k], k
+            end, k = next(unpadded)
         least += cost
         best.append(least)
         came_from.append(start)
         key = least + place
         while queue and keys[queue[-1]] >= key:
             queue.pop()
+        if not queue:
+            first = i
         keys.append(key)
         queue.append(i)
     path = [len(places) - 1]

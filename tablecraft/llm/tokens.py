@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import re
 from functools import lru_cache
+from operator import itemgetter
 
 import numpy as np
 from tokenizers import Tokenizer, pre_tokenizers
@@ -16,6 +17,9 @@ AFTER_PUNCTUATION = re.compile(r"\. (?<=[\W_]\. )"), re.compile(r", (?<=[\W_], )
 #: Words that no tokenizer splits or rewrites before it looks up their parts: lower-case letters of Western Europe.
 PLAIN_WORD = re.compile("[a-z\u00df-\u00f6\u00f8-\u00ff]+")
 
+#: A plain word with punctuation after it, which every tokenizer of this kind splits off; an apostrophe may belong to letters.
+MARKED_WORD = re.compile("([a-z\u00df-\u00f6\u00f8-\u00ff]+)([!-&(-/:-@\\[-`{-~]+)")
+
 #: Plain words encoded as one text, and texts at a time.
 TOGETHER, TEXTS = 50, 100
 
@@ -25,7 +29,7 @@ class TokenEncoder:
 
     For vocabularies that lower-case, split words from punctuation, treat white space as a mere
     separator and mark the end of a word: every word is encoded once and remembered. New words of
-    letters are encoded together, their ids told apart by the marks. A null text has the end id only.
+    letters, with or without punctuation after them, are encoded together, their ids told apart by the marks. A null text has the end id only.
     Once ``remember`` words are collected, those not used since the last time are forgotten.
     """
 
@@ -47,22 +51,29 @@ class TokenEncoder:
     def _ids(tokenizer: Tokenizer, texts: list[str]) -> list[np.ndarray]:
         return [np.array(e.ids, "<u4") for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
-    def _add(self, words: list[str], ids: np.ndarray) -> None:
-        """Remember the ids of ``words``, unless the marks show that some word isn't one."""
+    def _add(self, words: list[str], ids: np.ndarray, parts: int = 1) -> None:
+        """Remember the ids of ``words``, unless the marks show that some word isn't made of as many ``parts``."""
         stops = ((np.flatnonzero(self.ends_word[ids]) + 1) * 4).tolist()
-        if len(stops) == len(words):
+        if len(stops) == parts * len(words):
+            stops = stops[parts - 1 :: parts]
             raw = ids.tobytes()
             self.known.update(zip(words, map(raw.__getitem__, map(slice, [0, *stops], stops))))
 
+    def _learn_together(self, words: list[str], spaced: list[str], parts: int = 1) -> None:
+        """Learn ``words`` from texts of many; ``spaced`` has them with spaces between their ``parts``."""
+        for i in range(0, len(words), TOGETHER * TEXTS):
+            some = spaced[i : i + TOGETHER * TEXTS]
+            texts = [" ".join(some[k : k + TOGETHER]) for k in range(0, len(some), TOGETHER)]
+            self._add(words[i : i + TOGETHER * TEXTS], np.concatenate(self._ids(self.plain, texts)), parts)
+
     def _learn(self, words: set[str]) -> None:
         again = list(filter(self.before.__contains__, words))
         self.known.update(zip(again, map(self.before.__getitem__, again)))
         words = words.difference(again)
         plain = list(filter(PLAIN_WORD.fullmatch, words))
-        for i in range(0, len(plain), TOGETHER * TEXTS):
-            part = plain[i : i + TOGETHER * TEXTS]
-            texts = [" ".join(part[k : k + TOGETHER]) for k in range(0, len(part), TOGETHER)]
-            self._add(part, np.concatenate(self._ids(self.plain, texts)))
+        self._learn_together(plain, plain)
+        marked = list(filter(None, map(MARKED_WORD.fullmatch, words.difference(plain))))
+        self._learn_together([m[0] for m in marked], [f"{m[1]} {m[2]}" for m in marked], 2)
         letters = [w for w in words.difference(self.known) if w.isalpha()]
         for i in range(0, len(letters), 1000):
             part = letters[i : i + 1000]
@@ -84,7 +95,7 @@ class TokenEncoder:
         if len(self.known) > self.remember:
             self.before, self.known = self.known, {}
         self._learn(set().union(*split).difference(self.known))  # of a dictionary itself, not of a view, which would be walked
-        return [b"".join(map(self.known.__getitem__, words)) + last for words in split]
+        return [b"".join(itemgetter(*words)(self.known)) + last for words in split]  # any text gives two words or more
 
 
 @lru_cache(maxsize=1)
