@@ -207,6 +207,16 @@ def test_streams_on_local_disks_write_checkpoints_without_processes(spark, tmp_p
     assert seen[1:] == [chosen]
 
 
+def test_streams_keep_their_settings_until_their_logs_are_open(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "a.json").write_text('{"device": "d1", "status": "ok"}\n')  # A made-up reading.
+    query = streams.append_to_table(streams.json_file_stream(spark, str(tmp_path / "in")), str(tmp_path / "table"), str(tmp_path / "ckpt"))
+    assert query.lastProgress is not None
+    query.awaitTermination()
+    assert streams.read_stream_table(spark, str(tmp_path / "table")).count() == 1
+    assert not (tmp_path / "table" / "batch_id=0" / "_SUCCESS").exists()
+
+
 def test_partition_overwrite_keeps_other_partitions(spark):
     from tablecraft.sinks import writers
 
