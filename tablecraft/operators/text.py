article_keywords: count each article's words once for both sides of the join

Symptom: article_keywords wrote 159 MB and read 170 MB of shuffle over 8,080 articles (6 MB of Parquet), and spent most of its CPU on splitting texts.
Evidence: The words were split, counted and shuffled twice, for the scores and for the number of articles with a word. The text was shuffled once more to count the articles, and its digest was computed again for every word.
Fix: Both sides of the join now read the same shuffled word counts, articles are counted by title and digest, the digest is taken once for each text and kept in 16 bytes, and the join hashes the table with one row for each word instead of sorting all uses.
Effect: at 1 GB of input CPU 994 -> 334 s, shuffle 2.73 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 269 -> 269 MB; at 6 GB of input CPU 5154 -> 1330 s, shuffle 18.35 -> 11.01 GB, spill 2.33 -> 1.24 GB, read 0.78 -> 0.78 GB, longest task 180 -> 36 s, peak JVM execution memory of a task 920 -> 706 MB; with hot keys, at 1 GB of input CPU 1009 -> 351 s, shuffle 2.73 -> 1.57 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 30 -> 6 s, peak JVM execution memory of a task 269 -> 269 MB.

@@ -146,12 +146,18 @@ def article_keywords(articles: DataFrame, k: int = 5) -> DataFrame:
     the case of A to Z alone are one.
     """
     plain = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
-    unique = articles.select("title", plain.alias("text")).distinct()
+    texts = articles.select("title", plain.alias("text"))
     # a title may stand over several texts, which a digest tells apart at every recomputation
-    words = unique.select("title", F.md5("text").alias("digest"), F.explode(F.split("text", WHITESPACE_CLASS, -1)).alias("word"))
+    digest = F.unhex(F.md5("text")).alias("digest")
+    total = texts.select("title", digest).distinct().count()
+    # taken before the text is split, the digest is computed once for each text, not for each word
+    unique = texts.distinct().select("title", digest, "text")
+    words = unique.select("title", "digest", F.explode(F.split("text", WHITESPACE_CLASS, -1)).alias("word"))
     uses = words.where("word <> ''").groupBy("title", "digest", F.lower("word").alias("word")).agg(F.count("*").alias("n"))
-    spread = uses.groupBy("word").agg(F.count("*").alias("articles"))
-    score = F.round(F.col("n") * F.log(F.lit(float(unique.count())) / F.col("articles")), 6)
-    scored = uses.join(spread, "word").withColumn("score", score)
+    # n is above 0 everywhere, but reading it here lets both sides of the join share one shuffled count of the words
+    spread = uses.groupBy("word").agg(F.count_if(F.col("n") > 0).alias("articles"))
+    score = F.round(F.col("n") * F.log(F.lit(float(total)) / F.col("articles")), 6)
+    # with one row for each word, spread is the small side of every partition, and uses need no sorting by word
+    scored = uses.join(spread.hint("shuffle_hash"), "word").withColumn("score", score)
     rank = F.row_number().over(Window.partitionBy("title", "digest").orderBy(F.desc("score"), "word"))
     return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("title", "rank", "word", "score")

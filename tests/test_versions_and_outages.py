@@ -1,13 +1,14 @@
 """Snapshot histories, quality rules, medians, as-of joins, outages and repurchase chances, on rows made up for these tests."""
 
 import datetime as dt
+import math
 import os
 
 import pytest
 from pyspark.sql import functions as F
 
 from tablecraft.operators import history, repurchase, rules, skew, stats, text, trips
-from tablecraft.session import local_path, scratch_dir
+from tablecraft.session import local_path, scratch_dir, session_settings
 from tablecraft.sinks import writers
 from tablecraft.streaming import outages
 from tablecraft.streaming.files import read_stream_table, whole_file_stream
@@ -106,6 +107,21 @@ def test_keywords_ignore_letter_case(spark):
     assert text.article_keywords(articles.withColumn("text", F.lower("text")), 1).collect() == found
 
 
+def test_keywords_split_each_text_once(spark):
+    articles = spark.createDataFrame([("a", "tea pot"), ("b", "pot")], "title string, text string")
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        plan = text.article_keywords(articles)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate explode") == 1 and plan.count("ReusedExchange") == 1
+
+
+def test_keywords_of_odd_articles(spark):
+    rows = [("a", "x x y"), ("a", "x x y"), ("a", "Y z"), (None, "q"), (None, "q"), (None, None), ("e", ""), ("w", " \t\n")]
+    found = text.article_keywords(spark.createDataFrame(rows, "title string, text string")).collect()
+    # Six articles: two under one title, and three without words.
+    once, twice, shared = (round(v, 6) for v in (math.log(6), 2 * math.log(6), math.log(3)))
+    assert sorted(map(tuple, found), key=str) == sorted([("a", 1, "x", twice), ("a", 2, "y", shared), ("a", 1, "z", once), ("a", 2, "y", shared), (None, 1, "q", once)], key=str)
+
+
 def test_append_keeps_what_is_there(spark):
     path = scratch_dir(spark, "appended")
     table = spark.createDataFrame([(1, "a", 1.0), (2, "b", 2.0)], "k int, name string, v double")
