suggest_answerers: rule out more users before their standings are summed

Symptom: suggest_answerers wrote 64 MB and read 66 MB of shuffle over 24 MB of posts and users.
Evidence: 41 MB of it carried 154,741 pairs of a set of tags and a possible answerer, once for each tag, although only the best four users of each of the 7,650 sets are needed.
Fix: The standings already at hand when possible answerers are found now give a higher bar for each set, and users who cannot reach it even with their other tags are left out before the full sums.
Effect: at 1 GB of input CPU 369 -> 298 s, shuffle 0.79 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 304 -> 303 MB; at 6 GB of input CPU 1284 -> 850 s, shuffle 9.71 -> 3.61 GB, spill 0.00 -> 0.08 GB, read 0.59 -> 0.59 GB, longest task 14 -> 22 s, peak JVM execution memory of a task 1175 -> 1108 MB; with hot keys, at 1 GB of input CPU 298 -> 323 s, shuffle 0.24 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 2 -> 4 s, peak JVM execution memory of a task 303 -> 337 MB.

@@ -22,7 +22,8 @@ def contenders(tag_sets: DataFrame, standing: DataFrame, n: int) -> DataFrame:
     """(tags, user_id) of all who can be among the ``n`` best of a set of tags, and few others.
 
     The n-th best standing in any tag of a set is a bar that n users reach. Whoever reaches it too, by the sum over the
-    set, has at least the bar divided by the number of tags in one of them.
+    set, has at least the bar divided by the number of tags in one of them. The standings of that size alone sum to a
+    second, higher bar that n users reach; whoever cannot reach it with all other tags just below that size is out.
     """
     place = F.row_number().over(Window.partitionBy("tag").orderBy(F.desc("standing"), "user_id"))
     nth = standing.withColumn("place", place).where(F.col("place") <= n).groupBy("tag").agg(
@@ -32,7 +33,12 @@ def contenders(tag_sets: DataFrame, standing: DataFrame, n: int) -> DataFrame:
     sets = barred.withColumn("least", F.ceil(F.max("nth").over(Window.partitionBy("tags")) / F.size("tags")))
     # The lowest bar of a tag leaves out most of its users before they meet the sets.
     strong = standing.join(sets.groupBy("tag").agg(F.min("least").alias("lowest")), "tag").where("standing >= lowest")
-    return sets.join(strong.select("tag", "user_id", "standing"), "tag").where("standing >= least").select("tags", "user_id").distinct()
+    known = sets.join(strong.select("tag", "user_id", "standing"), "tag").where("standing >= least").groupBy("tags", "least", "user_id").agg(
+        F.sum("standing").alias("sum"), F.count("*").alias("met")
+    )
+    most = F.col("sum") + (F.size("tags") - F.col("met")) * F.greatest(F.col("least") - 1, F.lit(0))
+    bar = F.nth_value("sum", n).over(Window.partitionBy("tags").orderBy(F.desc("sum")))
+    return known.withColumn("most", most).withColumn("bar", bar).where("bar is null or most >= bar").select("tags", "user_id")
 
 
 def suggest_answerers(posts: DataFrame, users: DataFrame, k: int = 3) -> DataFrame:

@@ -215,3 +215,20 @@ def test_only_likely_answerers_meet_the_sets_of_tags(spark):
         scores = {u: sum(known.get((u, t), 0) for t in tags) for u in range(400)}
         best = sorted((u for u in scores if scores[u]), key=lambda u: (-scores[u], u))[:4]
         assert set(best) <= found[tags] and len(found[tags]) < 60
+
+
+def test_users_just_below_the_bar_in_every_tag_are_no_contenders(spark):
+    standing = spark.createDataFrame([(1, "a", 4), (1, "b", 4), (2, "a", 2), (2, "b", 1), (3, "b", 4), (3, "a", 4)], "user_id long, tag string, standing long")
+    sets = spark.createDataFrame([(["a", "b"],), (["b", "none"],)], "tags array<string>")
+    found = {(*r["tags"], r["user_id"]) for r in expertise.contenders(sets, standing, 1).collect()}
+    assert found == {("a", "b", 1), ("a", "b", 3), ("b", "none", 1), ("b", "none", 3)}
+
+
+def test_answerers_of_odd_posts(spark):
+    posts = spark.createDataFrame([
+        (1, 1, 11, None, 5, "<a><a><b>"), (11, 2, None, 1, 7, None), (11, 2, None, 1, 7, None), (12, 2, None, 1, None, None),
+        (2, 1, 12, None, 5, "<a>"), (3, 1, None, None, 7, "<a><b>"), (4, 1, None, None, None, "<b><b>"), (5, 1, None, None, 5, None), (6, 1, None, None, 5, "<c>"),
+    ], "Id long, PostTypeId int, AcceptedAnswerId long, ParentId long, OwnerUserId long, Tags string").withColumn("ClosedDate", F.lit(None).cast("timestamp"))
+    users = spark.createDataFrame([(7,), (7,), (5,)], "Id long")
+    found = expertise.suggest_answerers(posts, users).collect()
+    assert sorted(map(tuple, found)) == [(2, 1, 7, 2), (4, 1, 7, 2)]
