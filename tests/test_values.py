@@ -46,6 +46,21 @@ def test_csv_types_are_inferred_by_position(spark):
     assert rows(df) == [(1, "x", 2.5), (2, None, 3.0)]
 
 
+def test_csv_text_columns_need_only_the_first_lines(spark):
+    # Made up for this test: the damaged file fails as soon as it is opened.
+    path = folder(spark, {"a.csv": "x,y\n,1\n" * 200, "b.csv.gz": "damaged"})
+    df = readers.read_csv_inferred(spark, path, ["p", "q"])
+    assert df.schema.simpleString() == "struct<p:string,q:string>"
+
+
+def test_csv_columns_empty_at_first_get_the_type_of_later_lines(spark):
+    df = readers.read_csv_inferred(spark, folder(spark, {"a.csv": ",x\n" * 300 + "7,\n"}), ["n", "word"])
+    assert df.schema.simpleString() == "struct<n:int,word:string>"
+    assert rows(df.distinct()) == [(7, None), (None, "x")]
+    repeated = readers.read_csv_inferred(spark, folder(spark, {"a.csv": "x,\nx,\n\n,y\n"}), ["p", "q"])
+    assert rows(repeated) == [("x", None), ("x", None), (None, "y")]
+
+
 def test_ragged_postings(spark):
     df = readers.read_postings(spark, folder(spark, {"p.csv": "1,10,12,,5,Java\n2,12,,10,-3\n"}))
     assert rows(df) == [(1, 10, 12, None, 5, "Java"), (2, 12, None, 10, -3, None)]
